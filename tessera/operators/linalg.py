@@ -52,7 +52,7 @@ def cells_to_rows(m: DataFrame, width: int | None = None) -> DataFrame:
     )
     row = F.transform(
         F.sequence(F.lit(0).cast("long"), F.lit(width - 1).cast("long")),
-        lambda c: F.coalesce(F.element_at(F.col("cells"), c), F.lit(0.0)),
+        lambda c: F.coalesce(F.try_element_at(F.col("cells"), c), F.lit(0.0)),
     )
     return grouped.select("i", "n_cells", row.alias("row"))
 
@@ -113,7 +113,7 @@ def _gram_batches(width: int):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            flat = batch.column("row").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+            flat = batch.column("row").flatten().to_numpy(zero_copy_only=False)
             x = flat.reshape(-1, width)
             acc += x.T @ x
         a_idx, b_idx = np.meshgrid(np.arange(width), np.arange(width), indexing="ij")
