@@ -34,3 +34,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     if "://" not in root:
         root = root.removeprefix("file:")
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def read_if_exists(spark: SparkSession, path: str):
+    """A batch read of the Parquet data at ``path``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
