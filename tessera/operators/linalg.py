@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 
 from tessera.operators.joins import small_enough
 
-# Widest right-hand side handled with one aggregate per output column; wider ones use the
-# join-and-sum plan, which has no width limit.
-MAX_DENSE_COLUMNS = 256
+# Largest right-hand side (in cells) shipped to every executor as a dense array; larger ones
+# use the join-and-sum plan. 4M doubles are 32 MB.
 MAX_BROADCAST_CELLS = 4_000_000
 
 
@@ -39,59 +38,104 @@ def transpose_cells(m: DataFrame) -> DataFrame:
     return m.select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("v"))
 
 
+def sparse_rows(m: DataFrame) -> DataFrame:
+    """Each row's cells gathered once: ``(i, cells array<struct<j, v>>)``, bounded by the row width."""
+    return m.groupBy("i").agg(F.collect_list(F.struct(F.col("j").cast("long").alias("j"), F.col("v").cast("double").alias("v"))).alias("cells"))
+
+
+def densify(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """The batch's sparse rows scattered into one dense ``(rows, width)`` block."""
+    cells = batch.column("cells")
+    lengths = np.diff(cells.offsets.to_numpy())
+    flat = cells.flatten()
+    j = flat.field("j").to_numpy(zero_copy_only=False)
+    v = flat.field("v").to_numpy(zero_copy_only=False)
+    x = np.zeros((batch.num_rows, width), dtype=np.float64)
+    np.add.at(x, (np.repeat(np.arange(batch.num_rows), lengths), j), v)
+    return x
+
+
+def _rows_batches(width: int):
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = densify(batch, width)
+            offsets = pa.array(np.arange(0, x.size + 1, width, dtype=np.int32))
+            counts = pa.array(np.diff(batch.column("cells").offsets.to_numpy()).astype(np.int64))
+            rows = pa.ListArray.from_arrays(offsets, pa.array(x.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("i"), counts, rows], names=["i", "n_cells", "row"])
+
+    return run
+
+
 def cells_to_rows(m: DataFrame, width: int | None = None) -> DataFrame:
     """Row form: one dense array per row of length ``width`` (default 1 + largest j), 0.0 where absent.
 
-    Each row's cells are gathered once (bounded by the row width) and placed by a map lookup.
+    Each row's cells are gathered once (bounded by the row width) and scattered into place per
+    Arrow batch. SQL's map lookup scans its keys, which would make this quadratic in the width.
     """
     if width is None:
         width = int(m.agg(F.max("j")).first()[0]) + 1
-    grouped = m.groupBy("i").agg(
-        F.count(F.lit(1)).alias("n_cells"),
-        F.map_from_entries(F.collect_list(F.struct(F.col("j"), F.col("v").cast("double")))).alias("cells"),
-    )
-    row = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.lit(width - 1).cast("long")),
-        lambda c: F.coalesce(F.try_element_at(F.col("cells"), c), F.lit(0.0)),
+    schema = T.StructType(
+        [T.StructField("i", T.LongType()), T.StructField("n_cells", T.LongType()),
+         T.StructField("row", T.ArrayType(T.DoubleType()))]
     )
-    return grouped.select("i", "n_cells", row.alias("row"))
+    return sparse_rows(m).mapInArrow(_rows_batches(width), schema)
 
 
-def _right_rows(b: DataFrame, width: int) -> DataFrame:
-    """The right-hand matrix grouped by its row index k, each row a dense array of ``width``."""
-    return cells_to_rows(b, width).select(F.col("i").alias("k"), F.col("row").alias("b_row"))
+def _dense(b: DataFrame, rows: int, cols: int) -> np.ndarray:
+    """A small cell-form matrix as a dense NumPy array (the caller has checked its size)."""
+    out = np.zeros((rows, cols), dtype=np.float64)
+    cells = b.select("i", "j", "v").toArrow()
+    i = cells.column("i").to_numpy()
+    j = cells.column("j").to_numpy()
+    out[i, j] = cells.column("v").to_numpy()
+    return out
+
+
+def _multiply_batches(right, inner: int):
+    def run(batches):
+        b = right.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = densify(batch, inner)
+            y = x @ b
+            offsets = pa.array(np.arange(0, y.size + 1, y.shape[1], dtype=np.int32))
+            rows = pa.ListArray.from_arrays(offsets, pa.array(y.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("i"), rows], names=["i", "row"])
+
+    return run
 
 
 def matmul_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """``C = A B`` in row form ``(i, row)``, one row per distinct i of A, ``row`` of length 1 + max j of B.
 
-    When B is small (size-checked) it is grouped into dense rows and broadcast; each cell of A
-    then adds ``v * B[k]`` into one aggregate per output column. A is never shuffled before
-    the partial aggregation, so the only exchange carries at most one partial row per (task, i).
-    Wider or larger B falls back to the join-and-sum plan of :func:`matmul_cells`.
+    When B is small (its cell count is checked first) it is shipped once per executor as a
+    broadcast NumPy array. A's cells are gathered into dense rows (one shuffle by i) and each
+    Arrow batch of rows is multiplied by B in one BLAS call. A larger B falls back to the
+    join-and-sum plan of :func:`matmul_cells`, which has no size limit.
     """
     width = int(b.agg(F.max("j")).first()[0]) + 1
-    if width > MAX_DENSE_COLUMNS or not small_enough(b, MAX_BROADCAST_CELLS):
-        cells = matmul_cells(a, b)
+    if not small_enough(b, MAX_BROADCAST_CELLS):
+        cells = matmul_cells(a, b, dense=False)
         return cells_to_rows(cells, width).select("i", "row")
-    joined = a.join(F.broadcast(_right_rows(b, width)), a["j"] == F.col("k"), "left")
-    sums = [
-        F.sum(F.coalesce(F.col("v") * F.col("b_row")[c], F.lit(0.0))).alias(f"c{c}")
-        for c in range(width)
-    ]
-    summed = joined.groupBy("i").agg(*sums)
-    return summed.select("i", F.array(*[F.col(f"c{c}") for c in range(width)]).alias("row"))
+    inner = int(max(a.agg(F.max("j")).first()[0], b.agg(F.max("i")).first()[0])) + 1
+    spark = a.sparkSession
+    right = spark.sparkContext.broadcast(_dense(b, inner, width))
+    schema = T.StructType([T.StructField("i", T.LongType()), T.StructField("row", T.ArrayType(T.DoubleType()))])
+    return sparse_rows(a).mapInArrow(_multiply_batches(right, inner), schema)
 
 
-def matmul_cells(a: DataFrame, b: DataFrame) -> DataFrame:
+def matmul_cells(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     """``C = A B`` in cell form, one cell per (i of A, j of B), zero results included.
 
     Dense path: the row-form product, exploded and restricted to the columns present in B.
     General path: ``A ⋈ B on A.j = B.i`` summed per (i, j), with a broadcast of B only when its
     size is checked; absent products are filled with 0 from the (small) list of B's columns.
     """
-    width = int(b.agg(F.max("j")).first()[0]) + 1
-    if width <= MAX_DENSE_COLUMNS and small_enough(b, MAX_BROADCAST_CELLS):
+    if dense and small_enough(b, MAX_BROADCAST_CELLS):
         present = [r[0] for r in b.select("j").distinct().collect()]
         rows = matmul_rows(a, b)
         cells = rows.select("i", F.posexplode("row").alias("j", "v"))
@@ -113,8 +157,7 @@ def _gram_batches(width: int):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            flat = batch.column("row").flatten().to_numpy(zero_copy_only=False)
-            x = flat.reshape(-1, width)
+            x = densify(batch, width)
             acc += x.T @ x
         a_idx, b_idx = np.meshgrid(np.arange(width), np.arange(width), indexing="ij")
         yield pa.RecordBatch.from_arrays(
@@ -128,13 +171,13 @@ def _gram_batches(width: int):
 def gram_matrix(a: DataFrame) -> DataFrame:
     """``G = Aᵀ A`` in cell form over the columns present in A (both orders, so G is symmetric).
 
-    Rows are first made dense (one shuffle by i). Each task then multiplies its rows as one
+    Each row's cells are first gathered (one shuffle by i). Each task then multiplies its rows as one
     NumPy block and emits a single ``width x width`` partial sum, so the final aggregation
     merges one small matrix per task instead of one product per pair of cells.
     """
     width = int(a.agg(F.max("j")).first()[0]) + 1
     present = [r[0] for r in a.select("j").distinct().collect()]
-    rows = cells_to_rows(a, width).select("row")
+    rows = sparse_rows(a).select("cells")
     schema = T.StructType(
         [T.StructField("a", T.LongType()), T.StructField("b", T.LongType()), T.StructField("v", T.DoubleType())]
     )

@@ -89,7 +89,7 @@ def test_matmul_fallback_matches_dense_path(spark, monkeypatch):
     a = linalg.generate_matrix(spark, 6, 4, lambda i, j: i * 4 + j)
     b = linalg.generate_matrix(spark, 4, 3, lambda i, j: i - j).filter("NOT (i = 1 AND j = 2)")
     dense = sorted(rows_of(linalg.matmul_cells(a, b)))
-    monkeypatch.setattr(linalg, "MAX_DENSE_COLUMNS", 1)
+    monkeypatch.setattr(linalg, "MAX_BROADCAST_CELLS", 1)
     assert sorted(rows_of(linalg.matmul_cells(a, b))) == dense
 
 
