@@ -75,3 +75,18 @@ g AS (SELECT r.i, r.n_cells, c.j FROM r, w, range(w.w) AS c(j))
 SELECT g.i, g.n_cells, list(coalesce(m.v, 0.0) ORDER BY g.j) AS row
 FROM g LEFT JOIN mat_left m ON m.i = g.i AND m.j = g.j GROUP BY g.i, g.n_cells
 """
+
+
+def matrix_self_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product by join-and-sum against the broadcast dense product, cell by cell: n_cells, n_diff, equal.
+
+    The two plans share no code path past the scan, so agreement checks both.
+    """
+    a, b = _cells(spark, data_dir, "mat_left"), _cells(spark, data_dir, "mat_right")
+    return linalg.compare_matrices(linalg.matmul_cells(a, b, dense=False), linalg.matmul_cells(a, b))
+
+
+MATRIX_SELF_CHECK_SQL = """
+SELECT (SELECT count(DISTINCT i) FROM mat_left) * (SELECT count(DISTINCT j) FROM mat_right) AS n_cells,
+       CAST(0 AS BIGINT) AS n_diff, true AS equal
+"""

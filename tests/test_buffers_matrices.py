@@ -19,6 +19,7 @@ CASES = [
     (matrices.matrix_gram, matrices.MATRIX_GRAM_SQL),
     (matrices.transposed_matrix, matrices.TRANSPOSED_MATRIX_SQL),
     (matrices.matrix_rows, matrices.MATRIX_ROWS_SQL),
+    (matrices.matrix_self_check, matrices.MATRIX_SELF_CHECK_SQL),
 ]
 
 
