@@ -147,15 +147,18 @@ def flag_shared(df: DataFrame, column: str, flag: str) -> DataFrame:
 
 
 def flag_missing_parent(
-    df: DataFrame, column: str, parent_keys: DataFrame, flag: str, max_broadcast: int = BROADCAST_MAX_ROWS
+    df: DataFrame, column: str, parent_keys: DataFrame, flag: str, broadcast: bool | None = None
 ) -> DataFrame:
     """Adds boolean ``flag``: non-null ``column`` names no row of ``parent_keys`` (one column of keys).
 
     The parent key list is de-duplicated and broadcast only when it is proven small; otherwise
-    the check is a shuffle join.
+    the check is a shuffle join. ``broadcast`` may carry a size check made on a cheaper
+    upper bound of the parents (for example the raw table they were validated from).
     """
     keys = parent_keys.select(F.col(parent_keys.columns[0]).alias(f"_{flag}_k")).distinct().withColumn(f"_{flag}_hit", F.lit(True))
-    side = F.broadcast(keys) if small_enough(keys, max_broadcast) else keys
+    if broadcast is None:
+        broadcast = small_enough(keys, BROADCAST_MAX_ROWS)
+    side = F.broadcast(keys) if broadcast else keys
     joined = df.join(side, df[column] == side[f"_{flag}_k"], "left")
     return joined.withColumn(flag, F.col(column).isNotNull() & F.col(f"_{flag}_hit").isNull()).drop(
         f"_{flag}_k", f"_{flag}_hit"
@@ -172,17 +175,26 @@ def with_rules(df: DataFrame, rules: Sequence[tuple[str, Column]], name: str = "
 
 @dataclass
 class Validated:
-    """A validated batch: rows that pass every rule, and the others with the rules they break."""
+    """A validated batch: every row with the names of the rules it breaks (``rules``, empty when it passes)."""
 
-    accepted: DataFrame
-    rejected: DataFrame
+    flagged: DataFrame
+    columns: tuple[str, ...]
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.flagged.filter(F.size("rules") == 0).select(*self.columns)
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.flagged.filter(F.size("rules") > 0).select(*self.columns, "rules")
+
+    def materialized(self) -> Validated:
+        """The same batch with its flags computed once and checkpointed to reliable storage."""
+        return Validated(self.flagged.checkpoint(eager=True), self.columns)
 
 
 def split_valid(df: DataFrame, columns: Sequence[str], rules: str = "rules") -> Validated:
-    return Validated(
-        accepted=df.filter(F.size(rules) == 0).select(*columns),
-        rejected=df.filter(F.size(rules) > 0).select(*columns, rules),
-    )
+    return Validated(df.select(*columns, rules), tuple(columns))
 
 
 def collapse_versions(df: DataFrame, key: str = "id") -> DataFrame:
@@ -204,7 +216,7 @@ def key_rule(key: str = "id") -> tuple[str, Column]:
 def validate_products(raw: DataFrame, now: dt.datetime) -> Validated:
     """The product rules: key present and not shared, name/price/stock present, text limits."""
     spec = PRODUCTS
-    df = fill_unset(apply_defaults(conform(raw, spec), spec, now), "created_at", now)
+    df = fill_unset(conform(apply_defaults(raw, spec, now), spec), "created_at", now)
     df = flag_shared(df, spec.key, "_key_shared")
     rules = [("primary_key", F.col(spec.key).isNull() | F.col("_key_shared"))]
     rules += not_null_rules(spec.required) + length_rules(spec.max_lengths)
@@ -229,7 +241,14 @@ def order_total(quantity: Column, price: Column) -> Column:
     return quantity.cast(T.DecimalType(10, 0)) * price.cast(MONEY)
 
 
-def validate_orders(raw: DataFrame, users: DataFrame, products: DataFrame, now: dt.datetime) -> Validated:
+def validate_orders(
+    raw: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    now: dt.datetime,
+    broadcast_users: bool | None = None,
+    broadcast_products: bool | None = None,
+) -> Validated:
     """The order rules against accepted ``users`` and ``products``; ``total_price`` is recomputed.
 
     Exact repeats collapse; a key held by two different rows rejects both. The product
@@ -241,13 +260,15 @@ def validate_orders(raw: DataFrame, users: DataFrame, products: DataFrame, now:
     df = collapse_versions(conform(raw, spec), spec.key).drop("total_price")
     df = fill_unset(df, "created_at", now)
     prices = products.select(F.col("id").alias("_pid"), F.col("price").alias("_price"))
-    side = F.broadcast(prices) if small_enough(prices) else prices
+    if broadcast_products is None:
+        broadcast_products = small_enough(prices)
+    side = F.broadcast(prices) if broadcast_products else prices
     df = df.join(side, df["product_id"] == side["_pid"], "left")
     df = df.withColumn("_total", order_total(F.col("quantity"), F.col("_price")))
     fits = F.col("_total") <= F.lit(MONEY_MAX).cast("decimal(21,2)")
     df = df.withColumn("total_price", F.when(fits, F.col("_total").cast(MONEY)))
-    df = flag_missing_parent(df, "user_id", users.select("id"), "_no_user")
-    df = flag_missing_parent(df, "product_id", products.select("id"), "_no_product")
+    df = flag_missing_parent(df, "user_id", users.select("id"), "_no_user", broadcast_users)
+    df = flag_missing_parent(df, "product_id", products.select("id"), "_no_product", broadcast_products)
     rules = [
         key_rule(spec.key),
         quantity_rule(),
@@ -269,3 +290,62 @@ def violations(df: DataFrame, table_name: str, rules: Sequence[tuple[str, Column
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def check_not_null(df: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
+    """Violations ``(key, rule)`` of ``NOT NULL`` on ``columns``."""
+    return _violations_of(df, not_null_rules(columns), key)
+
+
+def check_predicate(df: DataFrame, cond: Column, rule: str, key: str = "id") -> DataFrame:
+    """Violations of a ``CHECK`` constraint: rows where ``cond`` is false (null passes, as in SQL)."""
+    return _violations_of(df, [(rule, ~F.coalesce(cond, F.lit(True)))], key)
+
+
+def fits_decimal(c: Column, precision: int, scale: int) -> Column:
+    """True when a non-null value is representable as ``DECIMAL(precision, scale)``."""
+    return c.try_cast(T.DecimalType(precision, scale)).isNotNull() | c.isNull()
+
+
+def check_type_bounds(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Violations of the declared text lengths and of decimal precision (``bounds:COL``)."""
+    rules = length_rules(spec.max_lengths)
+    for name, dtype in spec.columns:
+        if isinstance(dtype, T.DecimalType) and name in df.columns:
+            rules.append((f"bounds:{name}", ~fits_decimal(F.col(name), dtype.precision, dtype.scale)))
+    return _violations_of(df, rules, spec.key)
+
+
+def check_unique(df: DataFrame, column: str, key: str = "id") -> DataFrame:
+    """Violations of ``UNIQUE``: every row whose non-null ``column`` value is shared."""
+    return _violations_of(flag_shared(df, column, "_shared"), [(f"unique:{column}", F.col("_shared"))], key)
+
+
+def check_foreign_key(child: DataFrame, column: str, parent_keys: DataFrame, key: str = "id") -> DataFrame:
+    """Violations of a foreign key: non-null ``column`` values with no parent (null passes)."""
+    flagged = flag_missing_parent(child, column, parent_keys, "_orphan")
+    return _violations_of(flagged, [(f"foreign_key:{column}", F.col("_orphan"))], key)
+
+
+def delete_cascade(
+    parent: DataFrame, child: DataFrame, parent_key: str, child_fk: str, deleted: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Deletes the ``deleted`` keys (one column) from ``parent`` and, by cascade, the child rows
+    that reference them. Keys not present in ``parent`` delete nothing.
+
+    Returns the surviving ``(parent, child)``. The deleted key list is broadcast only after a
+    size check.
+    """
+    from tessera.operators.joins import join_checked
+
+    gone = deleted.select(F.col(deleted.columns[0]).alias(parent_key)).distinct().join(
+        parent.select(parent_key), parent_key, "left_semi"
+    )
+    kept_parent = join_checked(parent, gone, parent_key, "left_anti")
+    kept_child = join_checked(child, gone.withColumnRenamed(parent_key, child_fk), child_fk, "left_anti")
+    return kept_parent, kept_child
+
+
+def _violations_of(df: DataFrame, rules: Sequence[tuple[str, Column]], key: str) -> DataFrame:
+    flagged = with_rules(df, rules)
+    return flagged.select(F.col(key), F.explode("rules").alias("rule"))
