@@ -32,7 +32,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return v + 0.0
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize()
     if isinstance(v, (list, tuple)):
@@ -51,7 +51,15 @@ def _norm(v, digits):
 
 
 def _sort_key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, repr(round(x, 3)) if isinstance(x, float) else repr(x)) for x in row)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def rows_of(df):
@@ -62,7 +70,7 @@ def assert_same_rows(actual, expected, digits: int = 6):
     a = sorted((tuple(_norm(x, digits) for x in r) for r in actual), key=_sort_key)
     e = sorted((tuple(_norm(x, digits) for x in r) for r in expected), key=_sort_key)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    bad = [(x, y) for x, y in zip(a, e) if x != y]
+    bad = [(x, y) for x, y in zip(a, e) if not _same(x, y)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
 
 
