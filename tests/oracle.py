@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "shop_products", "shop_users", "shop_orders", "shop_deletions", "assistant_calls", "ping_log",
-    "log_records", "heartbeats", "mat_left", "mat_right", "vec_pairs", "rank_buffers",
+    "log_records", "heartbeats", "mat_left", "mat_right", "vec_pairs", "rank_buffers", "embeddings",
 ]
 
 

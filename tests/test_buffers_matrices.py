@@ -20,6 +20,7 @@ CASES = [
     (matrices.transposed_matrix, matrices.TRANSPOSED_MATRIX_SQL),
     (matrices.matrix_rows, matrices.MATRIX_ROWS_SQL),
     (matrices.matrix_self_check, matrices.MATRIX_SELF_CHECK_SQL),
+    (matrices.embedding_projection, matrices.EMBEDDING_PROJECTION_SQL),
 ]
 
 
@@ -113,3 +114,8 @@ def test_compare_and_transpose(spark):
     assert rows_of(linalg.compare_matrices(nan, nan))[0][2] is False
     twice = linalg.transpose_cells(linalg.transpose_cells(a))
     assert sorted(rows_of(twice)) == sorted(rows_of(a))
+
+
+def test_embedding_projection_known_cell(spark, sf):
+    got = {(r[0], r[1]): r[2] for r in matrices.embedding_projection(spark, sf).collect()}
+    assert len(got) == 4000 and got[(0, 0)] == 572.0
