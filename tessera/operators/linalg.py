@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.joins import small_enough
 
 # Largest right-hand side (in cells) shipped to every executor as a dense array; larger ones
 # use the join-and-sum plan. 4M doubles are 32 MB.
@@ -84,12 +83,20 @@ def cells_to_rows(m: DataFrame, width: int | None = None) -> DataFrame:
     return sparse_rows(m).mapInArrow(_rows_batches(width), schema)
 
 
-def _dense(b: DataFrame, rows: int, cols: int) -> np.ndarray:
-    """A small cell-form matrix as a dense NumPy array (the caller has checked its size)."""
-    out = np.zeros((rows, cols), dtype=np.float64)
-    cells = b.select("i", "j", "v").toArrow()
+def collect_small(m: DataFrame, max_cells: int = MAX_BROADCAST_CELLS) -> pa.Table | None:
+    """The cells of ``m`` as one Arrow table if it has at most ``max_cells`` cells, else None.
+
+    One bounded job both checks the size and fetches the data.
+    """
+    cells = m.select("i", "j", "v").limit(max_cells + 1).toArrow()
+    return cells if cells.num_rows <= max_cells else None
+
+
+def _dense(cells: pa.Table) -> np.ndarray:
+    """A small cell-form matrix as a dense NumPy array of shape (1 + max i, 1 + max j)."""
     i = cells.column("i").to_numpy()
     j = cells.column("j").to_numpy()
+    out = np.zeros((int(i.max()) + 1, int(j.max()) + 1), dtype=np.float64)
     out[i, j] = cells.column("v").to_numpy()
     return out
 
@@ -109,23 +116,35 @@ def _multiply_batches(right, inner: int):
     return run
 
 
-def matmul_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+def matmul_rows(a: DataFrame, b: DataFrame, b_cells: pa.Table | None = None) -> DataFrame:
     """``C = A B`` in row form ``(i, row)``, one row per distinct i of A, ``row`` of length 1 + max j of B.
 
-    When B is small (its cell count is checked first) it is shipped once per executor as a
-    broadcast NumPy array. A's cells are gathered into dense rows (one shuffle by i) and each
-    Arrow batch of rows is multiplied by B in one BLAS call. A larger B falls back to the
-    join-and-sum plan of :func:`matmul_cells`, which has no size limit.
+    When B is small (at most ``MAX_BROADCAST_CELLS`` cells, checked while fetching it) it is
+    shipped once per executor as a broadcast NumPy array. A's cells are gathered per row (one
+    shuffle by i) and each Arrow batch of rows is multiplied by B in one BLAS call; cells of A
+    in columns B has no row for contribute nothing and are filtered at the scan. A larger B
+    falls back to the join-and-sum plan of :func:`matmul_cells`, which has no size limit.
     """
-    width = int(b.agg(F.max("j")).first()[0]) + 1
-    if not small_enough(b, MAX_BROADCAST_CELLS):
-        cells = matmul_cells(a, b, dense=False)
-        return cells_to_rows(cells, width).select("i", "row")
-    inner = int(max(a.agg(F.max("j")).first()[0], b.agg(F.max("i")).first()[0])) + 1
-    spark = a.sparkSession
-    right = spark.sparkContext.broadcast(_dense(b, inner, width))
+    if b_cells is None:
+        b_cells = collect_small(b)
+    if b_cells is None:
+        width = int(b.agg(F.max("j")).first()[0]) + 1
+        return cells_to_rows(matmul_cells(a, b, dense=False), width).select("i", "row")
+    dense = _dense(b_cells)
+    inner = dense.shape[0]
+    right = a.sparkSession.sparkContext.broadcast(dense)
     schema = T.StructType([T.StructField("i", T.LongType()), T.StructField("row", T.ArrayType(T.DoubleType()))])
-    return sparse_rows(a).mapInArrow(_multiply_batches(right, inner), schema)
+    rows = sparse_rows(a.filter((F.col("j") >= 0) & (F.col("j") < F.lit(inner))))
+    # Rows of A with no cell inside B's range still yield a row (all zeros).
+    missing = a.select("i").distinct().join(rows.select("i"), "i", "left_anti")
+    empty = F.array().cast(T.ArrayType(T.StructType([T.StructField("j", T.LongType()), T.StructField("v", T.DoubleType())])))
+    rows = rows.unionByName(missing.select("i", empty.alias("cells"))) if _may_miss(a, inner) else rows
+    return rows.mapInArrow(_multiply_batches(right, inner), schema)
+
+
+def _may_miss(a: DataFrame, inner: int) -> bool:
+    """Whether some cell of A lies outside B's row range (then a row of A may lose all its cells)."""
+    return a.filter((F.col("j") < 0) | (F.col("j") >= F.lit(inner))).limit(1).count() > 0
 
 
 def matmul_cells(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
@@ -135,9 +154,10 @@ def matmul_cells(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     General path: ``A ⋈ B on A.j = B.i`` summed per (i, j), with a broadcast of B only when its
     size is checked; absent products are filled with 0 from the (small) list of B's columns.
     """
-    if dense and small_enough(b, MAX_BROADCAST_CELLS):
-        present = [r[0] for r in b.select("j").distinct().collect()]
-        rows = matmul_rows(a, b)
+    b_cells = collect_small(b) if dense else None
+    if b_cells is not None:
+        present = sorted(set(b_cells.column("j").to_pylist()))
+        rows = matmul_rows(a, b, b_cells)
         cells = rows.select("i", F.posexplode("row").alias("j", "v"))
         return cells.filter(F.col("j").isin(present)).select("i", F.col("j").cast("long").alias("j"), "v")
     right = b.select(F.col("i").alias("k"), F.col("j").alias("bj"), F.col("v").alias("bv"))

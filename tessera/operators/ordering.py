@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.literals import typed_literal
+
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1024
 SAMPLE_PER_BUCKET = 40
@@ -56,7 +58,7 @@ class OrderBy:
         fields = []
         for n, (value, dtype) in enumerate(zip(row, types)):
             flag = value is None if self.nulls_last else value is not None
-            fields += [F.lit(flag).alias(f"f{n}"), F.lit(value).cast(dtype).alias(f"k{n}")]
+            fields += [F.lit(flag).alias(f"f{n}"), typed_literal(value, dtype).alias(f"k{n}")]
         return F.struct(*fields)
 
 

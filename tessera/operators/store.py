@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.literals import typed_literal
 from tessera.operators.joins import BROADCAST_MAX_ROWS, small_enough
 
 MONEY = T.DecimalType(10, 2)
@@ -82,13 +83,6 @@ ORDERS = TableSpec(
 )
 
 
-def literal(value: object, dtype: T.DataType) -> Column:
-    """A typed literal; a ``datetime`` becomes a ``timestamp_ntz`` without any time-zone shift."""
-    if isinstance(value, dt.datetime):
-        return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType()).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The declared columns in declared order and types (absent columns as null)."""
     return df.select(
@@ -105,13 +99,13 @@ def apply_defaults(df: DataFrame, spec: TableSpec, now: dt.datetime | None = Non
     if now is not None:
         fills.setdefault("created_at", now)
     types = dict(spec.columns)
-    missing = {c: literal(v, types[c]) for c, v in fills.items() if c in types and c not in df.columns}
+    missing = {c: typed_literal(v, types[c]) for c, v in fills.items() if c in types and c not in df.columns}
     return df.withColumns(missing) if missing else df
 
 
 def fill_unset(df: DataFrame, column: str, value: object) -> DataFrame:
     """Treats null in ``column`` as "not given" and stores ``value`` instead."""
-    return df.withColumn(column, F.coalesce(F.col(column), literal(value, df.schema[column].dataType)))
+    return df.withColumn(column, F.coalesce(F.col(column), typed_literal(value, df.schema[column].dataType)))
 
 
 def text_length(c: Column) -> Column:

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tessera.plans import logs
-from tests.oracle import assert_matches_sql, rows_of
+from tests.oracle import assert_matches_sql
 
 
 def test_delivery_lag_matches_sql(spark, sf, odd):

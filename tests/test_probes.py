@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.quantiles import approx_quantile, floor_rank_quantile
+from tessera.operators.quantiles import floor_rank_quantile
 from tessera.plans import probes
 from tests.oracle import assert_matches_sql, rows_of
 
