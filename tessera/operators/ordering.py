@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.literals import typed_literal
+from tessera.operators.joins import small_enough
 
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1024
@@ -156,3 +157,41 @@ def with_global_running_sum(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return tagged.withColumn(name, F.sum(v).over(w) + offset).drop(_BUCKET)
+
+
+def with_running_sum(
+    df: DataFrame,
+    order: OrderBy,
+    value: str | None,
+    by: Sequence[str] = (),
+    name: str = "running",
+    **bucket_options,
+) -> DataFrame:
+    """Inclusive running total of ``value`` (nulls as 0) in ``order`` within each group of ``by``.
+
+    With ``value=None`` it counts rows instead, so ``running - 1`` is the 0-based position in
+    the group. Buckets are cut in the combined order (group, then ``order``), so a group
+    holding a third of all rows spans many buckets and is never sorted in one task: each
+    bucket's per-group totals (a small, aggregated table) give the offsets, and the window runs
+    per (bucket, group). Group keys compare null-safely.
+    """
+    by = list(by)
+    if not by:
+        if value is None:
+            return with_global_index(df, order, name=name, start=1, **bucket_options)
+        return with_global_running_sum(df, order, value, name=name, **bucket_options)
+    full = OrderBy(tuple(by) + order.columns, order.nulls_last)
+    tagged = df.withColumn(_BUCKET, bucket_column(df, full, **bucket_options))
+    v = F.lit(1).cast("long") if value is None else F.coalesce(F.col(value).cast("long"), F.lit(0).cast("long"))
+    totals = tagged.groupBy(_BUCKET, *by).agg(F.sum(v).alias("_t"))
+    before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_BUCKET, *by, F.coalesce(F.sum("_t").over(before), F.lit(0).cast("long")).alias("_o"))
+    offsets = offsets.select(*[F.col(c).alias(f"_g{n}") for n, c in enumerate([_BUCKET, *by])], "_o")
+    keys = [_BUCKET, *by]
+    cond = [tagged[c].eqNullSafe(offsets[f"_g{n}"]) for n, c in enumerate(keys)]
+    side = F.broadcast(offsets) if small_enough(offsets) else offsets
+    joined = tagged.join(side, cond, "left").drop(*[f"_g{n}" for n in range(len(keys))])
+    w = Window.partitionBy(_BUCKET, *by).orderBy(*order.sort_columns()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return joined.withColumn(name, F.sum(v).over(w) + F.col("_o")).drop(_BUCKET, "_o")

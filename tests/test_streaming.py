@@ -97,3 +97,13 @@ def test_replay_then_tail_sees_only_later_records(spark, tmp_path):
     tailed = jobs.tail_log(spark, str(d), after=2, out_dir=str(tmp_path / "t"))
     assert replayed.count() == 5
     assert sorted(r[0] for r in tailed.select("offset").collect()) == [3, 4]
+
+
+def test_streaming_order_load_with_many_id_ranges(spark, sf, monkeypatch):
+    _batches(monkeypatch)
+    split = _split_copy(sf, ["shop_orders"], parts=5, shuffle_seed=3)
+    out = tempfile.mkdtemp(prefix="tessera-stream-")
+    first = rows_of(jobs.stream_orders_into_store(spark, split, out_dir=out, span=500))
+    assert_same_rows(first, duck(sf, store_jobs.LOAD_ORDERS_SQL))
+    again = rows_of(jobs.stream_orders_into_store(spark, split, out_dir=out, span=500))
+    assert_same_rows(again, first)

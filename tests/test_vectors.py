@@ -85,3 +85,26 @@ def test_dot_product_does_not_wrap(spark):
     row = dot_product(df).first()
     assert row["n_terms"] == 4_000_000
     assert int(row["dot"]) == 21333325333334000000
+
+
+def test_grouped_running_sum_with_hot_and_null_groups(spark):
+    import random
+
+    from tessera.operators.ordering import with_running_sum
+
+    rnd = random.Random(5)
+    rows = [(("hot" if k % 3 else None) if k % 5 else f"g{k % 7}", k, rnd.choice([None, 1, 2, 5])) for k in range(900)]
+    df = spark.createDataFrame(rows, "g string, t long, x long").repartition(4)
+    out = with_running_sum(df, OrderBy.of("t"), "x", by=["g"], rows_per_bucket=60, min_buckets=2)
+    got = {(r["g"], r["t"]): r["running"] for r in out.collect()}
+    want, acc = {}, {}
+    for g, t, x in sorted(rows, key=lambda r: r[1]):
+        acc[g] = acc.get(g, 0) + (x or 0)
+        want[(g, t)] = acc[g]
+    assert got == want
+    counted = with_running_sum(df, OrderBy.of("t"), None, by=["g"], rows_per_bucket=60, min_buckets=2)
+    pos = {(r["g"], r["t"]): r["running"] for r in counted.collect()}
+    seen = {}
+    for g, t, _ in sorted(rows, key=lambda r: r[1]):
+        seen[g] = seen.get(g, 0) + 1
+        assert pos[(g, t)] == seen[g]
