@@ -40,6 +40,7 @@ def test_stats_reply_golden(spark):
 
 
 def test_greetings_and_multiply_golden(spark):
+    # Made-up callers and request bodies for the test.
     df = spark.createDataFrame(
         [(1, "rest", "Peter", "SUSTech"), (2, "rest", None, "X"), (3, "rest", "Peter", ""), (4, "grpc", "Peter", None),
          (5, "rmi", None, "SUSTech")],

@@ -10,7 +10,8 @@ NOW = dt.datetime(2026, 7, 1)
 
 
 def test_seed_then_append_product(spark, tmp_path):
-    # Three seed products, then one appended row with stock and price but no description.
+    # Made-up catalogue rows for the test: three seed products, then one appended row with
+    # stock and price but no description.
     seed = spark.createDataFrame(
         [(1, "SUSTech Hoodie", "🧥 Warm", "Apparel", 49.99, None, None),
          (2, "SUSTech Water Bottle", "💧 Cold", "Drinkware", 19.98, None, None),
