@@ -195,3 +195,32 @@ def with_running_sum(
         Window.unboundedPreceding, Window.currentRow
     )
     return joined.withColumn(name, F.sum(v).over(w) + F.col("_o")).drop(_BUCKET, "_o")
+
+
+def sequence_gaps(df: DataFrame, by: Sequence[str], seq: str, start: int | None = None) -> DataFrame:
+    """Runs of missing integers in ``seq`` within each group: ``(by…, first_missing, last_missing, n_missing)``.
+
+    Gaps lie between the group's least and greatest present value, plus, when ``start`` is
+    given, before the least value down to ``start``. Gap edges are found by anti-joins on
+    ``seq ± 1`` (unique keys, so no group concentrates in one task); the k-th gap start is then
+    paired with the k-th gap end by the two-level ranking of :func:`with_running_sum`.
+    """
+    by = list(by)
+    present = df.select(*by, F.col(seq).cast("long").alias("_s")).filter(F.col("_s").isNotNull()).distinct()
+    bounds = present.groupBy(*by).agg(F.min("_s").alias("_lo"), F.max("_s").alias("_hi"))
+    after = present.select(*by, (F.col("_s") - 1).alias("_s"))
+    before = present.select(*by, (F.col("_s") + 1).alias("_s"))
+    starts = present.join(after, [*by, "_s"], "left_anti").join(bounds, by).filter(F.col("_s") < F.col("_hi"))
+    ends = present.join(before, [*by, "_s"], "left_anti").join(bounds, by).filter(F.col("_s") > F.col("_lo"))
+    order = OrderBy.of("_s")
+    starts = with_running_sum(starts.select(*by, "_s"), order, None, by=by, name="_k").withColumnRenamed("_s", "_a")
+    ends = with_running_sum(ends.select(*by, "_s"), order, None, by=by, name="_k").withColumnRenamed("_s", "_b")
+    inner = starts.join(ends, [*by, "_k"]).select(
+        *by, (F.col("_a") + 1).alias("first_missing"), (F.col("_b") - 1).alias("last_missing")
+    )
+    if start is not None:
+        lead = bounds.filter(F.col("_lo") > F.lit(start)).select(
+            *by, F.lit(start).cast("long").alias("first_missing"), (F.col("_lo") - 1).alias("last_missing")
+        )
+        inner = inner.unionByName(lead)
+    return inner.withColumn("n_missing", F.col("last_missing") - F.col("first_missing") + 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.timing import millis_between
+from tessera.operators.ordering import sequence_gaps
 from tessera.sources.tables import read_table
 from tessera.streaming.logs import LOG_TOPIC, decoded_records
 
@@ -38,3 +39,17 @@ p AS (SELECT partition, "offset", ts, try_cast(substr(line, 17) AS TIMESTAMP) AS
 SELECT partition, "offset", sent_at, ts, date_diff('microsecond', sent_at, ts) / 1000.0 AS lag_ms
 FROM p WHERE sent_at IS NOT NULL
 """
+
+
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of offsets absent from the stored log, per topic and partition, to audit delivery."""
+    records = read_table(spark, data_dir, "log_records").select("topic", "partition", "offset")
+    return sequence_gaps(records, ["topic", "partition"], "offset")
+
+
+OFFSET_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT topic, partition, "offset" FROM log_records),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS prev FROM p)
+SELECT topic, partition, prev + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - prev - 1 AS n_missing
+FROM l WHERE "offset" - prev > 1
+"""

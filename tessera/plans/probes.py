@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.timing import endpoint, millis_between, seconds_rounded
+from tessera.operators.ordering import sequence_gaps
 from tessera.operators.quantiles import approx_quantile, floor_rank_quantile
 from tessera.sources.tables import read_table
 
@@ -159,3 +160,19 @@ SELECT t.run_id, t.n_probes, t.first_target, t.second_target,
                         CASE WHEN p.seq % 2 = 0 THEN t.first_target ELSE t.second_target END) AS n_off
 FROM t JOIN p USING (run_id) GROUP BY ALL
 """
+
+
+def lost_probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the ranges of sequence numbers never logged (from 0 up to the run's last), so runs
+    whose statistics miss probes can be flagged: run_id, first_missing, last_missing, n_missing."""
+    log = read_table(spark, data_dir, "ping_log").select("run_id", "seq")
+    return sequence_gaps(log, ["run_id"], "seq", start=0)
+
+
+LOST_PROBES_SQL = """
+WITH p AS (SELECT DISTINCT run_id, seq FROM ping_log),
+l AS (SELECT *, lag(seq) OVER (PARTITION BY run_id ORDER BY seq) AS prev FROM p)
+SELECT run_id, prev + 1 AS first_missing, seq - 1 AS last_missing, seq - prev - 1 AS n_missing FROM l WHERE seq - prev > 1
+UNION ALL
+SELECT run_id, 0, min(seq) - 1, min(seq) FROM p GROUP BY run_id HAVING min(seq) > 0
+"""

@@ -16,3 +16,24 @@ def test_heartbeat_parse_rejects_near_misses(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r[0] for r in df.select(logs.heartbeat_sent_at(F.col("line")).cast("string")).collect()]
     assert got == ["2026-01-01 00:00:14.575055", "2026-01-01 00:00:14", None, None, None, None, None]
+
+
+def test_offset_gaps_match_sql(spark, sf, odd):
+    for d in (sf, odd):
+        assert_matches_sql(logs.offset_gaps(spark, d), d, logs.OFFSET_GAPS_SQL)
+
+
+def test_lost_probes_match_sql(spark, sf, odd):
+    from tessera.plans import probes
+
+    for d in (sf, odd):
+        assert_matches_sql(probes.lost_probes(spark, d), d, probes.LOST_PROBES_SQL)
+
+
+def test_sequence_gaps_golden(spark):
+    from tessera.operators.ordering import sequence_gaps
+
+    rows = [("a", v) for v in [0, 1, 2, 5, 6, 9, 9]] + [("b", v) for v in [3, 4]] + [("c", 7)]
+    df = spark.createDataFrame(rows, "g string, s long")
+    got = sorted(tuple(r) for r in sequence_gaps(df, ["g"], "s", start=0).collect())
+    assert got == [("a", 3, 4, 2), ("a", 7, 8, 2), ("b", 0, 2, 3), ("c", 0, 6, 7)]
