@@ -43,14 +43,19 @@ def sparse_rows(m: DataFrame) -> DataFrame:
 
 
 def densify(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    """The batch's sparse rows scattered into one dense ``(rows, width)`` block."""
+    """The batch's sparse rows scattered into one dense ``(rows, width)`` block.
+
+    Cells outside columns 0 .. width - 1 are left out; a row with no such cell stays all zeros.
+    """
     cells = batch.column("cells")
     lengths = np.diff(cells.offsets.to_numpy())
     flat = cells.flatten()
     j = flat.field("j").to_numpy(zero_copy_only=False)
     v = flat.field("v").to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(batch.num_rows), lengths)
+    keep = (j >= 0) & (j < width)
     x = np.zeros((batch.num_rows, width), dtype=np.float64)
-    np.add.at(x, (np.repeat(np.arange(batch.num_rows), lengths), j), v)
+    np.add.at(x, (rows[keep], j[keep]), v[keep])
     return x
 
 
@@ -86,10 +91,12 @@ def cells_to_rows(m: DataFrame, width: int | None = None) -> DataFrame:
 def collect_small(m: DataFrame, max_cells: int = MAX_BROADCAST_CELLS) -> pa.Table | None:
     """The cells of ``m`` as one Arrow table if it has at most ``max_cells`` cells, else None.
 
-    One bounded job both checks the size and fetches the data.
+    The size is counted first, so a large matrix is never pulled to the driver.
     """
-    cells = m.select("i", "j", "v").limit(max_cells + 1).toArrow()
-    return cells if cells.num_rows <= max_cells else None
+    cells = m.select("i", "j", "v")
+    if cells.count() > max_cells:
+        return None
+    return cells.toArrow()
 
 
 def _dense(cells: pa.Table) -> np.ndarray:
@@ -122,7 +129,7 @@ def matmul_rows(a: DataFrame, b: DataFrame, b_cells: pa.Table | None = None) ->
     When B is small (at most ``MAX_BROADCAST_CELLS`` cells, checked while fetching it) it is
     shipped once per executor as a broadcast NumPy array. A's cells are gathered per row (one
     shuffle by i) and each Arrow batch of rows is multiplied by B in one BLAS call; cells of A
-    in columns B has no row for contribute nothing and are filtered at the scan. A larger B
+    in columns B has no row for contribute nothing. A larger B
     falls back to the join-and-sum plan of :func:`matmul_cells`, which has no size limit.
     """
     if b_cells is None:
@@ -134,17 +141,7 @@ def matmul_rows(a: DataFrame, b: DataFrame, b_cells: pa.Table | None = None) ->
     inner = dense.shape[0]
     right = a.sparkSession.sparkContext.broadcast(dense)
     schema = T.StructType([T.StructField("i", T.LongType()), T.StructField("row", T.ArrayType(T.DoubleType()))])
-    rows = sparse_rows(a.filter((F.col("j") >= 0) & (F.col("j") < F.lit(inner))))
-    # Rows of A with no cell inside B's range still yield a row (all zeros).
-    missing = a.select("i").distinct().join(rows.select("i"), "i", "left_anti")
-    empty = F.array().cast(T.ArrayType(T.StructType([T.StructField("j", T.LongType()), T.StructField("v", T.DoubleType())])))
-    rows = rows.unionByName(missing.select("i", empty.alias("cells"))) if _may_miss(a, inner) else rows
-    return rows.mapInArrow(_multiply_batches(right, inner), schema)
-
-
-def _may_miss(a: DataFrame, inner: int) -> bool:
-    """Whether some cell of A lies outside B's row range (then a row of A may lose all its cells)."""
-    return a.filter((F.col("j") < 0) | (F.col("j") >= F.lit(inner))).limit(1).count() > 0
+    return sparse_rows(a).mapInArrow(_multiply_batches(right, inner), schema)
 
 
 def matmul_cells(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
