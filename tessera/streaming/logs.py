@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import heartbeat_line
 from tessera.operators.ordering import OrderBy, with_global_index
 from tessera.session import read_if_exists
+from tessera.sources.kafka import write_kafka
 
 LOG_TOPIC = "log-channel"
 
@@ -59,7 +60,9 @@ def tail(records: DataFrame, out_dir: str, checkpoint: str, after: int, topic: s
     return records.sparkSession.read.parquet(out_dir)
 
 
-def publish_batch(ticks: DataFrame, sink: str, epoch: int, topic: str = LOG_TOPIC) -> None:
+def publish_batch(
+    ticks: DataFrame, sink: str, epoch: int, topic: str = LOG_TOPIC, kafka_options: dict | None = None
+) -> None:
     """Publishes one micro-batch of ticks to the log at ``sink`` without republishing any tick.
 
     Ticks already in the log (from earlier epochs) are skipped; new ones get consecutive
@@ -79,13 +82,22 @@ def publish_batch(ticks: DataFrame, sink: str, epoch: int, topic: str = LOG_TOPI
         F.lit(topic).alias("topic"), F.lit(0).alias("partition"), F.col("offset").cast("long").alias("offset"),
         "tick_id", heartbeat_line(F.col("ts")).alias("line"),
     ).withColumn("value", F.encode(F.col("line"), "UTF-8"))
-    records.write.mode("overwrite").parquet(os.path.join(sink, f"epoch={epoch}"))
+    path = os.path.join(sink, f"epoch={epoch}")
+    records.write.mode("overwrite").parquet(path)
+    if kafka_options is not None:
+        # The written epoch is the record of what was published; a broker append is at least once.
+        write_kafka(spark.read.parquet(path), topic, kafka_options)
 
 
-def publish(ticks: DataFrame, sink: str, checkpoint: str, topic: str = LOG_TOPIC) -> DataFrame:
-    """Formats ticks as log lines and appends them to the log, checkpointed: offset, tick_id, line, value."""
+def publish(
+    ticks: DataFrame, sink: str, checkpoint: str, topic: str = LOG_TOPIC, kafka_options: dict | None = None
+) -> DataFrame:
+    """Formats ticks as log lines and appends them to the log, checkpointed: offset, tick_id, line, value.
+
+    With ``kafka_options`` each epoch is also sent to the broker topic.
+    """
     query = (
-        ticks.writeStream.foreachBatch(lambda batch, epoch: publish_batch(batch, sink, epoch, topic))
+        ticks.writeStream.foreachBatch(lambda batch, epoch: publish_batch(batch, sink, epoch, topic, kafka_options))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
