@@ -76,3 +76,12 @@ def test_uptime_rounding_half_away_from_zero(spark):
         endpoint(F.col("host"), F.col("port")), millis_between(F.col("sent"), F.col("r")), seconds_rounded(F.col("s"), F.col("h"))
     ).first()
     assert tuple(row) == ("node1:5000", 12.5, 60.01)
+
+
+def test_instance_p95_through_hot_path_matches_sql(spark, sf):
+    from tests.oracle import assert_same_rows, duck
+
+    answered = probes.probes(spark, sf).filter(F.col("latency_ms").isNotNull())
+    got = rows_of(floor_rank_quantile(answered, "latency_ms", 0.95, by=["instance"], name="p95", hot_rows=200))
+    want = [(r[0], r[3]) for r in duck(sf, probes.INSTANCE_LATENCY_SQL)]
+    assert_same_rows(got, want)
