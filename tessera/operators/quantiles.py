@@ -78,26 +78,37 @@ def floor_rank_quantile(
         *[hot_values[c] for c in by_all], "_v",
         F.size(F.filter("_bounds", lambda b: b <= F.col("_v"))).alias("_bucket"),
     )
-    stats = tagged.groupBy(*by_all, "_bucket").agg(F.count(F.lit(1)).alias("_c")).collect()
-    targets = []
+    # One row per (hot group, bucket): at most total / hot_rows * MAX_SPLITS rows.
+    stats = tagged.groupBy(*by_all, "_bucket").agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    ).collect()
     sizes = {tuple(r[c] for c in by_all): r["_n"] for r in hot_rows_list}
     per_group: dict[tuple, list] = {}
     for r in stats:
-        per_group.setdefault(tuple(r[c] for c in by_all), []).append((r["_bucket"], r["_c"]))
+        per_group.setdefault(tuple(r[c] for c in by_all), []).append((r["_bucket"], r["_c"], r["_lo"], r["_hi"]))
+    to_sort, settled = [], []
     for key, buckets in per_group.items():
         want = max(1, math.floor(q * sizes[key]))
         seen = 0
-        for bucket, c in sorted(buckets):
+        for bucket, c, lo, hi in sorted(buckets):
             if seen + c >= want:
-                targets.append((*key, bucket, want - seen))
+                if lo == hi:
+                    # A bucket holding a single repeated value needs no sort: that value is the answer.
+                    settled.append((*key, lo))
+                else:
+                    to_sort.append((*key, bucket, want - seen))
                 break
             seen += c
-    target_schema = ", ".join([f"`{c}` {hot.schema[c].dataType.simpleString()}" for c in by_all] + ["_bucket int", "_local long"])
-    target_df = spark.createDataFrame(targets, target_schema)
-    chosen = tagged.join(F.broadcast(target_df), [*by_all_null_safe(tagged, target_df, by_all), tagged["_bucket"] == target_df["_bucket"]])
-    chosen = chosen.select(*[tagged[c] for c in by_all], tagged["_v"], target_df["_local"])
-    w = Window.partitionBy(*by_all).orderBy("_v")
-    picked = chosen.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == F.col("_local")).select(*by_all, "_v")
+    key_types = [f"`{c}` {hot.schema[c].dataType.simpleString()}" for c in by_all]
+    value_type = values.schema["_v"].dataType.simpleString()
+    picked = spark.createDataFrame(settled, ", ".join(key_types + [f"_v {value_type}"]))
+    if to_sort:
+        target_df = spark.createDataFrame(to_sort, ", ".join(key_types + ["_bucket int", "_local long"]))
+        on = [*by_all_null_safe(tagged, target_df, by_all), tagged["_bucket"] == target_df["_bucket"]]
+        chosen = tagged.join(F.broadcast(target_df), on).select(*[tagged[c] for c in by_all], tagged["_v"], target_df["_local"])
+        w = Window.partitionBy(*by_all).orderBy("_v")
+        sorted_pick = chosen.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == F.col("_local"))
+        picked = picked.unionByName(sorted_pick.select(*by_all, "_v"))
     return cold.unionByName(picked).select(*by, F.col("_v").alias(name))
 
 

@@ -85,3 +85,14 @@ def test_instance_p95_through_hot_path_matches_sql(spark, sf):
     got = rows_of(floor_rank_quantile(answered, "latency_ms", 0.95, by=["instance"], name="p95", hot_rows=200))
     want = [(r[0], r[3]) for r in duck(sf, probes.INSTANCE_LATENCY_SQL)]
     assert_same_rows(got, want)
+
+
+def test_floor_rank_hot_group_with_dominant_tie(spark):
+    rows = [("hot", 5.0)] * 2000 + [("hot", float(v)) for v in range(300)] + [("cold", 1.0), ("cold", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    for q in (0.1, 0.5, 0.95):
+        got = dict(rows_of(floor_rank_quantile(df, "v", q, by=["g"], hot_rows=100)))
+        assert got == {g: _floor_rank(vs, q) for g, vs in groups.items()}
