@@ -6,8 +6,12 @@ spread out in two levels:
 1. Bounds are taken from a bounded random sample of the order key and frozen as literals, so
    each row's *bucket* is a deterministic, order-preserving function of its own key. The
    bucket survives task retries unchanged, unlike ``spark_partition_id()``.
-2. Per-bucket totals (a tiny, partially aggregated table of at most ``max_buckets`` rows) give
-   each bucket its offset; a window partitioned by bucket finishes the job.
+2. Per-bucket totals (a small, partially aggregated table of one row per bucket) give each
+   bucket its offset; a window partitioned by bucket finishes the job.
+
+Up to 1024 buckets the bounds are one literal search tree; beyond that a second level splits
+every bucket up to 256 ways again (see :func:`tag_buckets`), so a table of any size keeps its
+buckets near ``ROWS_PER_BUCKET`` rows.
 
 The order key should be unique (ties are then broken arbitrarily but consistently within a
 bucket). Because bounds come from the full composite key, a heavily repeated leading column
@@ -27,8 +31,11 @@ from tessera.functions.literals import typed_literal
 from tessera.operators.joins import small_enough
 
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
+TREE_BUCKETS = 1024
+SUB_BUCKETS = 256
+MAX_BUCKETS = TREE_BUCKETS * SUB_BUCKETS
 SAMPLE_PER_BUCKET = 40
+SUB_SAMPLE_PER_BUCKET = 16
 _BUCKET = "__order_bucket"
 
 
@@ -73,7 +80,38 @@ def _bucket_tree(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
     )
 
 
-def bucket_column(
+def _count_at_most(bounds: Column, key: Column, max_len: int) -> Column:
+    """Number of elements of the sorted array ``bounds`` that are <= ``key``, by binary search.
+
+    A fixed number of halving steps runs inside one higher-order function, so the cost per
+    row is logarithmic in the array length and the plan stays small.
+    """
+    steps = max(1, math.ceil(math.log2(max_len + 1)) + 1)
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        return (
+            F.when(lo >= hi, acc)
+            .when(F.element_at(bounds, mid + 1) <= key, F.struct((mid + 1).alias("lo"), hi.alias("hi")))
+            .otherwise(F.struct(lo.alias("lo"), mid.alias("hi")))
+        )
+
+    start = F.struct(F.lit(0).alias("lo"), F.coalesce(F.size(bounds), F.lit(0)).cast("int").alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+
+
+def _picked_bounds(sample: list, n_buckets: int) -> list[tuple]:
+    step = len(sample) / n_buckets
+    picked: list[tuple] = []
+    for b in range(1, n_buckets):
+        row = tuple(sample[min(len(sample) - 1, int(b * step))])
+        if not picked or row != picked[-1]:
+            picked.append(row)
+    return picked
+
+
+def tag_buckets(
     df: DataFrame,
     order: OrderBy,
     n_rows: int | None = None,
@@ -81,49 +119,70 @@ def bucket_column(
     max_buckets: int = MAX_BUCKETS,
     min_buckets: int | None = None,
     sample_from: DataFrame | None = None,
-) -> Column:
-    """An order-preserving bucket number for each row of ``df``.
-
-    ``sample_from`` may be a cheaper frame with the same key distribution (for example the
-    raw table before de-duplication) to draw the bounds from.
+    tree_buckets: int = TREE_BUCKETS,
+    sub_buckets: int = SUB_BUCKETS,
+) -> DataFrame:
+    """Adds an order-preserving bucket number to each row of ``df``.
+
+    Up to ``tree_buckets`` buckets, the bounds are literals searched by a nested CASE WHEN.
+    Beyond that, a second level splits each first-level bucket again: its bounds come from a
+    larger sample ranked per first-level bucket inside Spark, are kept in a small broadcast
+    table (one row per first-level bucket) and are located by binary search. ``sample_from``
+    may be a cheaper frame with the same key distribution (for example the raw table before
+    de-duplication) to draw the bounds from.
     """
     source = sample_from if sample_from is not None else df
     n = n_rows if n_rows is not None else source.count()
     floor = min_buckets if min_buckets is not None else df.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(1, min(max_buckets, max(floor, math.ceil(n / rows_per_bucket))))
     if n_buckets == 1 or n <= 1:
-        return F.lit(0)
-    wanted = n_buckets * SAMPLE_PER_BUCKET
-    fraction = min(1.0, wanted / n)
+        return df.withColumn(_BUCKET, F.lit(0).cast("long"))
+    first = min(n_buckets, tree_buckets) if n_buckets <= tree_buckets else min(tree_buckets, math.ceil(n_buckets / sub_buckets))
+    wanted = first * SAMPLE_PER_BUCKET
     keys = source.select(*order.columns)
+    fraction = min(1.0, wanted / n)
     if fraction < 1.0:
         keys = keys.sample(withReplacement=False, fraction=fraction, seed=20260101)
     # The sample is bounded by construction (about `wanted` rows), so it is safe to collect.
     sample = keys.orderBy(*order.sort_columns()).limit(4 * wanted).collect()
     if len(sample) < 2:
-        return F.lit(0)
-    step = len(sample) / n_buckets
-    picked = []
-    for b in range(1, n_buckets):
-        row = tuple(sample[min(len(sample) - 1, int(b * step))])
-        if not picked or row != picked[-1]:
-            picked.append(row)
+        return df.withColumn(_BUCKET, F.lit(0).cast("long"))
     types = [df.schema[c].dataType for c in order.columns]
-    bounds = [order.key_literal(r, types) for r in picked]
-    return _bucket_tree(order.key(), bounds, 0, len(bounds))
+    bounds = [order.key_literal(r, types) for r in _picked_bounds(sample, first)]
+    level1 = _bucket_tree(order.key(), bounds, 0, len(bounds)).cast("long")
+    if n_buckets <= tree_buckets:
+        return df.withColumn(_BUCKET, level1)
+
+    second = math.ceil(n_buckets / first)
+    fraction2 = min(1.0, n_buckets * SUB_SAMPLE_PER_BUCKET / n)
+    keys2 = source.select(*order.columns)
+    if fraction2 < 1.0:
+        keys2 = keys2.sample(withReplacement=False, fraction=fraction2, seed=20260102)
+    ranked = keys2.select(level1.alias("_b1"), order.key().alias("_key")).withColumns(
+        {
+            "_rn": F.row_number().over(Window.partitionBy("_b1").orderBy("_key")),
+            "_cnt": F.count(F.lit(1)).over(Window.partitionBy("_b1")),
+        }
+    )
+    def sub_index(rn: Column) -> Column:
+        return F.floor((rn - 1) * F.lit(second) / F.col("_cnt"))
+
+    starts = ranked.filter((F.col("_rn") > 1) & (sub_index(F.col("_rn")) > sub_index(F.col("_rn") - 1)))
+    # At most `first` rows of at most `second` bounds each: a small table, broadcast by construction.
+    sub = starts.groupBy("_b1").agg(F.array_sort(F.array_distinct(F.collect_list("_key"))).alias("_sub"))
+    tagged = df.withColumn("_b1", level1).join(F.broadcast(sub), "_b1", "left")
+    level2 = _count_at_most(F.col("_sub"), order.key(), second).cast("long")
+    bucket = F.col("_b1") * F.lit(second + 1) + level2
+    return tagged.withColumn(_BUCKET, bucket).drop("_b1", "_sub")
 
 
-def _offsets(tagged: DataFrame, measure: Column) -> Column:
-    """Exclusive prefix of per-bucket totals, as a literal lookup on the bucket number."""
-    totals = dict(tagged.groupBy(_BUCKET).agg(measure.alias("t")).collect())
-    if not totals:
-        return F.lit(0).cast("long")
-    top = max(totals)
-    acc, prefix = 0, []
-    for b in range(top + 1):
-        prefix.append(acc)
-        acc += totals.get(b, 0) or 0
-    return F.element_at(F.array(*[F.lit(p).cast("long") for p in prefix]), F.col(_BUCKET) + 1)
+def _with_offsets(tagged: DataFrame, measure: Column) -> DataFrame:
+    """Adds ``_off``: the exclusive prefix of per-bucket totals, from a small broadcast table."""
+    totals = tagged.groupBy(_BUCKET).agg(measure.alias("_t"))
+    # One row per bucket (bounded by the bucket count), so this window runs over a small table.
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_BUCKET, F.coalesce(F.sum("_t").over(before), F.lit(0)).cast("long").alias("_off"))
+    return tagged.join(F.broadcast(offsets), _BUCKET, "left")
 
 
 def with_global_index(
@@ -134,10 +193,9 @@ def with_global_index(
     **bucket_options,
 ) -> DataFrame:
     """Adds ``name``: the row's position in ``order`` over the whole table, counting from ``start``."""
-    tagged = df.withColumn(_BUCKET, bucket_column(df, order, **bucket_options))
-    offset = _offsets(tagged, F.count(F.lit(1)))
+    tagged = _with_offsets(tag_buckets(df, order, **bucket_options), F.count(F.lit(1)))
     w = Window.partitionBy(_BUCKET).orderBy(*order.sort_columns())
-    return tagged.withColumn(name, F.row_number().over(w) - 1 + offset + F.lit(start)).drop(_BUCKET)
+    return tagged.withColumn(name, F.row_number().over(w) - 1 + F.col("_off") + F.lit(start)).drop(_BUCKET, "_off")
 
 
 def with_global_running_sum(
@@ -148,15 +206,14 @@ def with_global_running_sum(
     **bucket_options,
 ) -> DataFrame:
     """Adds ``name``: inclusive running total of ``value`` (nulls as 0) in ``order`` over the whole table."""
-    tagged = df.withColumn(_BUCKET, bucket_column(df, order, **bucket_options))
     v = F.coalesce(F.col(value).cast("long"), F.lit(0).cast("long"))
-    offset = _offsets(tagged, F.sum(v))
+    tagged = _with_offsets(tag_buckets(df, order, **bucket_options), F.sum(v))
     w = (
         Window.partitionBy(_BUCKET)
         .orderBy(*order.sort_columns())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return tagged.withColumn(name, F.sum(v).over(w) + offset).drop(_BUCKET)
+    return tagged.withColumn(name, F.sum(v).over(w) + F.col("_off")).drop(_BUCKET, "_off")
 
 
 def with_running_sum(
@@ -181,7 +238,7 @@ def with_running_sum(
             return with_global_index(df, order, name=name, start=1, **bucket_options)
         return with_global_running_sum(df, order, value, name=name, **bucket_options)
     full = OrderBy(tuple(by) + order.columns, order.nulls_last)
-    tagged = df.withColumn(_BUCKET, bucket_column(df, full, **bucket_options))
+    tagged = tag_buckets(df, full, **bucket_options)
     v = F.lit(1).cast("long") if value is None else F.coalesce(F.col(value).cast("long"), F.lit(0).cast("long"))
     totals = tagged.groupBy(_BUCKET, *by).agg(F.sum(v).alias("_t"))
     before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -108,3 +108,19 @@ def test_grouped_running_sum_with_hot_and_null_groups(spark):
     for g, t, _ in sorted(rows, key=lambda r: r[1]):
         seen[g] = seen.get(g, 0) + 1
         assert pos[(g, t)] == seen[g]
+
+
+def test_two_level_buckets_match_brute_force(spark):
+    rows = [(None if k % 11 == 0 else (7 if k % 4 == 0 else k * 13 % 997), k) for k in range(2000)]
+    df = spark.createDataFrame(rows, "t long, id long").repartition(5)
+    opts = dict(rows_per_bucket=25, min_buckets=2, tree_buckets=4, sub_buckets=8)
+    out = with_global_index(df, OrderBy.of(["t", "id"]), name="serial", start=1, **opts)
+    expect = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
+    got = sorted(rows_of(out.select("t", "id", "serial")), key=lambda r: r[2])
+    assert [(r[0], r[1]) for r in got] == expect and [r[2] for r in got] == list(range(1, 2001))
+    from tessera.operators.ordering import tag_buckets
+
+    sizes = [r[1] for r in tag_buckets(df, OrderBy.of(["t", "id"]), **opts).groupBy("__order_bucket").count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 200
+    summed = with_global_running_sum(df.withColumn("x", F.lit(1)), OrderBy.of(["t", "id"]), "x", **opts)
+    assert sorted(r[0] for r in summed.select("running").collect()) == list(range(1, 2001))
