@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.literals import typed_literal
 from tessera.operators.joins import small_enough
@@ -181,7 +182,7 @@ def _with_offsets(tagged: DataFrame, measure: Column) -> DataFrame:
     totals = tagged.groupBy(_BUCKET).agg(measure.alias("_t"))
     # One row per bucket (bounded by the bucket count), so this window runs over a small table.
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_BUCKET, F.coalesce(F.sum("_t").over(before), F.lit(0)).cast("long").alias("_off"))
+    offsets = totals.select(_BUCKET, F.coalesce(F.sum("_t").over(before), F.lit(0).cast(totals.schema["_t"].dataType)).alias("_off"))
     return tagged.join(F.broadcast(offsets), _BUCKET, "left")
 
 
@@ -205,8 +206,13 @@ def with_global_running_sum(
     name: str = "running",
     **bucket_options,
 ) -> DataFrame:
-    """Adds ``name``: inclusive running total of ``value`` (nulls as 0) in ``order`` over the whole table."""
-    v = F.coalesce(F.col(value).cast("long"), F.lit(0).cast("long"))
+    """Adds ``name``: inclusive running total of ``value`` (nulls as 0) in ``order`` over the whole table.
+
+    Integer values are summed as longs; decimals keep exact decimal arithmetic.
+    """
+    dtype = df.schema[value].dataType
+    kind = dtype if isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType)) else T.LongType()
+    v = F.coalesce(F.col(value).cast(kind), F.lit(0).cast(kind))
     tagged = _with_offsets(tag_buckets(df, order, **bucket_options), F.sum(v))
     w = (
         Window.partitionBy(_BUCKET)
