@@ -9,8 +9,12 @@ BROADCAST_MAX_ROWS = 5_000_000
 
 
 def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    A plain count is a partial aggregation in every task; a ``limit`` before counting would
+    instead funnel the limited rows of every partition through a single task.
+    """
+    return df.count() <= max_rows
 
 
 def join_checked(

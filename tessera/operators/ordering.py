@@ -112,7 +112,12 @@ def _picked_bounds(sample: list, n_buckets: int) -> list[tuple]:
     return picked
 
 
-def tag_buckets(
+def tag_buckets(df: DataFrame, order: OrderBy, **options) -> DataFrame:
+    """Adds an order-preserving bucket number (column ``__order_bucket``) to each row of ``df``."""
+    return _tag_buckets(df, order, **options)[0]
+
+
+def _tag_buckets(
     df: DataFrame,
     order: OrderBy,
     n_rows: int | None = None,
@@ -122,8 +127,8 @@ def tag_buckets(
     sample_from: DataFrame | None = None,
     tree_buckets: int = TREE_BUCKETS,
     sub_buckets: int = SUB_BUCKETS,
-) -> DataFrame:
-    """Adds an order-preserving bucket number to each row of ``df``.
+) -> tuple[DataFrame, int]:
+    """Adds an order-preserving bucket number to each row of ``df``; also returns the bucket id bound.
 
     Up to ``tree_buckets`` buckets, the bounds are literals searched by a nested CASE WHEN.
     Beyond that, a second level splits each first-level bucket again: its bounds come from a
@@ -137,7 +142,7 @@ def tag_buckets(
     floor = min_buckets if min_buckets is not None else df.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(1, min(max_buckets, max(floor, math.ceil(n / rows_per_bucket))))
     if n_buckets == 1 or n <= 1:
-        return df.withColumn(_BUCKET, F.lit(0).cast("long"))
+        return df.withColumn(_BUCKET, F.lit(0).cast("long")), 1
     first = min(n_buckets, tree_buckets) if n_buckets <= tree_buckets else min(tree_buckets, math.ceil(n_buckets / sub_buckets))
     wanted = first * SAMPLE_PER_BUCKET
     keys = source.select(*order.columns)
@@ -147,12 +152,12 @@ def tag_buckets(
     # The sample is bounded by construction (about `wanted` rows), so it is safe to collect.
     sample = keys.orderBy(*order.sort_columns()).limit(4 * wanted).collect()
     if len(sample) < 2:
-        return df.withColumn(_BUCKET, F.lit(0).cast("long"))
+        return df.withColumn(_BUCKET, F.lit(0).cast("long")), 1
     types = [df.schema[c].dataType for c in order.columns]
     bounds = [order.key_literal(r, types) for r in _picked_bounds(sample, first)]
     level1 = _bucket_tree(order.key(), bounds, 0, len(bounds)).cast("long")
     if n_buckets <= tree_buckets:
-        return df.withColumn(_BUCKET, level1)
+        return df.withColumn(_BUCKET, level1), len(bounds) + 1
 
     second = math.ceil(n_buckets / first)
     fraction2 = min(1.0, n_buckets * SUB_SAMPLE_PER_BUCKET / n)
@@ -174,12 +179,31 @@ def tag_buckets(
     tagged = df.withColumn("_b1", level1).join(F.broadcast(sub), "_b1", "left")
     level2 = _count_at_most(F.col("_sub"), order.key(), second).cast("long")
     bucket = F.col("_b1") * F.lit(second + 1) + level2
-    return tagged.withColumn(_BUCKET, bucket).drop("_b1", "_sub")
+    return tagged.withColumn(_BUCKET, bucket).drop("_b1", "_sub"), (len(bounds) + 1) * (second + 1)
+
 
+LITERAL_OFFSETS = 4096
 
-def _with_offsets(tagged: DataFrame, measure: Column) -> DataFrame:
-    """Adds ``_off``: the exclusive prefix of per-bucket totals, from a small broadcast table."""
+
+def _with_offsets(tagged: DataFrame, n_buckets: int, measure: Column) -> DataFrame:
+    """Adds ``_off``: the exclusive prefix of per-bucket totals.
+
+    Up to ``LITERAL_OFFSETS`` buckets the totals (one small row each) are fetched once and the
+    offsets become a literal array lookup; beyond that they stay in Spark as a small table
+    joined back by broadcast.
+    """
     totals = tagged.groupBy(_BUCKET).agg(measure.alias("_t"))
+    if n_buckets <= LITERAL_OFFSETS:
+        got = dict(totals.collect())
+        kind = totals.schema["_t"].dataType
+        acc, prefix = 0, []
+        for b in range(max(got, default=-1) + 1):
+            prefix.append(acc)
+            acc += got.get(b, 0) or 0
+        if not prefix:
+            return tagged.withColumn("_off", F.lit(0).cast(kind))
+        table = F.array(*[F.lit(p).cast(kind) for p in prefix])
+        return tagged.withColumn("_off", F.element_at(table, F.col(_BUCKET).cast("int") + 1))
     # One row per bucket (bounded by the bucket count), so this window runs over a small table.
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_BUCKET, F.coalesce(F.sum("_t").over(before), F.lit(0).cast(totals.schema["_t"].dataType)).alias("_off"))
@@ -194,7 +218,7 @@ def with_global_index(
     **bucket_options,
 ) -> DataFrame:
     """Adds ``name``: the row's position in ``order`` over the whole table, counting from ``start``."""
-    tagged = _with_offsets(tag_buckets(df, order, **bucket_options), F.count(F.lit(1)))
+    tagged = _with_offsets(*_tag_buckets(df, order, **bucket_options), measure=F.count(F.lit(1)))
     w = Window.partitionBy(_BUCKET).orderBy(*order.sort_columns())
     return tagged.withColumn(name, F.row_number().over(w) - 1 + F.col("_off") + F.lit(start)).drop(_BUCKET, "_off")
 
@@ -213,7 +237,7 @@ def with_global_running_sum(
     dtype = df.schema[value].dataType
     kind = dtype if isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType)) else T.LongType()
     v = F.coalesce(F.col(value).cast(kind), F.lit(0).cast(kind))
-    tagged = _with_offsets(tag_buckets(df, order, **bucket_options), F.sum(v))
+    tagged = _with_offsets(*_tag_buckets(df, order, **bucket_options), measure=F.sum(v))
     w = (
         Window.partitionBy(_BUCKET)
         .orderBy(*order.sort_columns())

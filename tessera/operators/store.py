@@ -183,7 +183,8 @@ class Validated:
         return self.flagged.filter(F.size("rules") > 0).select(*self.columns, "rules")
 
     def materialized(self) -> Validated:
-        """The same batch with its flags computed once and checkpointed to reliable storage."""
+        """The same batch with its flags computed once and checkpointed to reliable storage
+        (``spark.checkpoint.dir``), so both outputs are written from one validation."""
         return Validated(self.flagged.checkpoint(eager=True), self.columns)
 
 

@@ -46,3 +46,4 @@ def read_if_exists(spark: SparkSession, path: str):
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+
