@@ -185,6 +185,9 @@ class Validated:
     def materialized(self) -> Validated:
         """The same batch with its flags computed once and checkpointed to reliable storage
         (``spark.checkpoint.dir``), so both outputs are written from one validation."""
+        from tessera.session import checkpoint_root
+
+        checkpoint_root(self.flagged.sparkSession)
         return Validated(self.flagged.checkpoint(eager=True), self.columns)
 
 
