@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.blocks import block_size
+from tessera.operators.ordering import with_global_index
+
 
 # Largest right-hand side (in cells) shipped to every executor as a dense array; larger ones
 # use the join-and-sum plan. 4M doubles are 32 MB.
@@ -234,3 +237,18 @@ def dot_product(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         .cast(T.DecimalType(38, 0))
         .alias("dot"),
     )
+
+
+def block_dot_products(df: DataFrame, order, n_blocks: int, x: str = "x", y: str = "y") -> DataFrame:
+    """Each contiguous block's share of the dot product: ``(block, n_terms, dot)``.
+
+    Rows are numbered in ``order`` over the whole table (nulls included); ``size = ceil(n/P)``
+    and ``block = seq div size``. Partial sums per block are merged across tasks.
+    """
+    size = block_size(df.count(), n_blocks)
+    numbered = with_global_index(df, order, name="_seq")
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    return numbered.groupBy(F.floor(F.col("_seq") / F.lit(size)).cast("long").alias("block")).agg(
+        F.count_if(both).alias("n_terms"),
+        F.coalesce(F.sum(F.when(both, exact_product(F.col(x), F.col(y)))), F.lit(0)).cast(T.DecimalType(38, 0)).alias("dot"),
+    )

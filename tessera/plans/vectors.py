@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.arith import pair_arithmetic
 from tessera.operators import blocks
-from tessera.operators.linalg import dot_product, exact_product
-from tessera.operators.ordering import OrderBy, with_global_index, with_global_running_sum
+from tessera.operators.linalg import block_dot_products, dot_product
+from tessera.operators.ordering import OrderBy, with_global_running_sum
 from tessera.sources.tables import read_table
 
 BY_IDX = OrderBy.of("idx")
@@ -124,17 +124,7 @@ FROM vec_pairs
 
 def vector_block_dot_products(spark: SparkSession, data_dir: str, n_blocks: int = 4) -> DataFrame:
     """Each contiguous block's share of the dot product: block, n_terms, dot."""
-    pairs = _pairs(spark, data_dir)
-    size = blocks.block_size(pairs.count(), n_blocks)
-    numbered = with_global_index(pairs, BY_IDX, name="seq")
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    per_block = numbered.groupBy(F.floor(F.col("seq") / F.lit(size)).cast("long").alias("block")).agg(
-        F.count_if(both).alias("n_terms"),
-        F.coalesce(F.sum(F.when(both, exact_product(F.col("x"), F.col("y")))), F.lit(0))
-        .cast("decimal(38,0)")
-        .alias("dot"),
-    )
-    return per_block
+    return block_dot_products(_pairs(spark, data_dir), BY_IDX, n_blocks)
 
 
 VECTOR_BLOCK_DOT_PRODUCTS_SQL = """

@@ -124,3 +124,21 @@ def test_two_level_buckets_match_brute_force(spark):
     assert len(sizes) > 4 and max(sizes) < 200
     summed = with_global_running_sum(df.withColumn("x", F.lit(1)), OrderBy.of(["t", "id"]), "x", **opts)
     assert sorted(r[0] for r in summed.select("running").collect()) == list(range(1, 2001))
+
+
+def test_block_dot_products_golden(spark):
+    from tessera.operators.linalg import block_dot_products, dot_product
+
+    df = spark.createDataFrame([(i, i, i) for i in range(9)], "idx long, x long, y long")
+    assert int(dot_product(df).first()["dot"]) == 204
+    got = sorted((r["block"], int(r["dot"])) for r in block_dot_products(df, OrderBy.of("idx"), 3).collect())
+    assert got == [(0, 5), (1, 50), (2, 149)]
+
+
+def test_round_robin_twenty_requests(spark):
+    from tessera.plans.calls import assign_targets
+
+    calls = spark.createDataFrame([(100 + k,) for k in range(20)], "call_id long")
+    got = sorted(rows_of(assign_targets(calls, ["node1:5000", "node2:5001"])))
+    assert [r[2] for r in got] == ["node1:5000", "node2:5001"] * 10
+    assert [r[1] for r in got] == list(range(20))
