@@ -127,3 +127,16 @@ def approx_quantile(
     return df.filter(F.col(value).isNotNull()).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx(value, q, accuracy).alias(name)
     )
+
+
+def latency_summary(df: DataFrame, value: str, by: Sequence[str], q: float = 0.95) -> DataFrame:
+    """``(by…, n_probes, avg_ms, p95_ms)``: count, mean and floor-rank ``q``-quantile of non-null ``value``.
+
+    Count and mean are one partial aggregation; the quantile is :func:`floor_rank_quantile`.
+    """
+    by = list(by)
+    present = df.filter(F.col(value).isNotNull())
+    stats = present.groupBy(*by).agg(F.count(F.lit(1)).alias("n_probes"), F.avg(value).alias("avg_ms"))
+    p95 = floor_rank_quantile(present, value, q, by=by, name="p95_ms")
+    on = [stats[c].eqNullSafe(p95[c]) for c in by]
+    return stats.join(p95, on).select(*[stats[c] for c in by], "n_probes", "avg_ms", "p95_ms")

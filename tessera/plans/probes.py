@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.timing import endpoint, millis_between, seconds_rounded
 from tessera.operators.ordering import sequence_gaps
-from tessera.operators.quantiles import approx_quantile, floor_rank_quantile
+from tessera.operators.quantiles import approx_quantile, latency_summary
 from tessera.sources.tables import read_table
 
 
@@ -54,10 +54,7 @@ SELECT probe_id, run_id, seq, instance, latency_ms, {_ROUND_UPTIME} AS uptime_s
 
 
 def _latency_summary(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    answered = probes(spark, data_dir).filter(F.col("latency_ms").isNotNull())
-    stats = answered.groupBy(key).agg(F.count(F.lit(1)).alias("n_probes"), F.avg("latency_ms").alias("avg_ms"))
-    p95 = floor_rank_quantile(answered, "latency_ms", 0.95, by=[key], name="p95_ms")
-    return stats.join(p95, key).select(key, "n_probes", "avg_ms", "p95_ms")
+    return latency_summary(probes(spark, data_dir), "latency_ms", [key])
 
 
 def _latency_summary_sql(key: str) -> str:

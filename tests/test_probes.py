@@ -96,3 +96,12 @@ def test_floor_rank_hot_group_with_dominant_tie(spark):
     for q in (0.1, 0.5, 0.95):
         got = dict(rows_of(floor_rank_quantile(df, "v", q, by=["g"], hot_rows=100)))
         assert got == {g: _floor_rank(vs, q) for g, vs in groups.items()}
+
+
+def test_latency_summary_golden(spark):
+    from tessera.operators.quantiles import latency_summary
+
+    rows = [("a", float(v)) for v in range(1, 21)] + [("b", float(v)) for v in range(1, 11)] + [("c", 7.0), ("c", None)]
+    df = spark.createDataFrame(rows, "target string, latency double")
+    got = {r[0]: tuple(r[1:]) for r in latency_summary(df, "latency", ["target"]).collect()}
+    assert got == {"a": (20, 10.5, 19.0), "b": (10, 5.5, 9.0), "c": (1, 7.0, 7.0)}
