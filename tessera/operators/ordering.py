@@ -311,3 +311,15 @@ def sequence_gaps(df: DataFrame, by: Sequence[str], seq: str, start: int | None
         )
         inner = inner.unionByName(lead)
     return inner.withColumn("n_missing", F.col("last_missing") - F.col("first_missing") + 1)
+
+
+def assign_round_robin(df: DataFrame, order: OrderBy, targets: Sequence[str], seq: str = "seq") -> DataFrame:
+    """Adds ``seq`` (0-based position in ``order``) and ``target = targets[seq mod len(targets)]``.
+
+    The first row goes to the first target and the counts per target differ by at most one.
+    """
+    if not targets:
+        raise ValueError("targets must not be empty")
+    numbered = with_global_index(df, order, name=seq)
+    pick = F.element_at(F.array(*[F.lit(t) for t in targets]), (F.col(seq) % F.lit(len(targets))).cast("int") + 1)
+    return numbered.withColumn("target", pick)

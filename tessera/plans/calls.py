@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.requests import json_operands, list_stats
 from tessera.functions.text import greeting, stats_reply
-from tessera.operators.ordering import OrderBy, with_global_index
+from tessera.operators.ordering import OrderBy, assign_round_robin
+from tessera.operators.stats import summarize_values
 from tessera.sources.tables import read_table
 
 DEFAULT_TARGETS = ("node-a:5000", "node-b:5001")
@@ -125,10 +126,7 @@ def institution_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min, max and mean of all reported values per institution (as stored; null is a group)."""
     calls = _calls(spark, data_dir).filter(F.col("method") == "ReportStats")
     values = calls.select("institution", F.explode_outer("values").alias("v"))
-    return values.groupBy("institution").agg(
-        F.count("v").alias("n_values"), F.min("v").alias("min_value"),
-        F.max("v").alias("max_value"), F.avg("v").alias("avg_value"),
-    )
+    return summarize_values(values, "v", ["institution"])
 
 
 INSTITUTION_VALUES_SQL = """
@@ -140,12 +138,8 @@ FROM v GROUP BY institution
 
 
 def assign_targets(calls: DataFrame, targets: Sequence[str], order: str = "call_id") -> DataFrame:
-    """Round-robin: the call at 0-based position ``seq`` goes to ``targets[seq mod len(targets)]``."""
-    if not targets:
-        raise ValueError("targets must not be empty")
-    numbered = with_global_index(calls.select(order), OrderBy.of(order), name="seq")
-    pick = F.element_at(F.array(*[F.lit(t) for t in targets]), (F.col("seq") % F.lit(len(targets))).cast("int") + 1)
-    return numbered.select(order, "seq", pick.alias("target"))
+    """Round-robin by ``order``: call_id, seq, target."""
+    return assign_round_robin(calls.select(order), OrderBy.of(order), list(targets)).select(order, "seq", "target")
 
 
 def calls_round_robin(spark: SparkSession, data_dir: str, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
