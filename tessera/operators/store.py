@@ -127,17 +127,34 @@ def quantity_rule(column: str = "quantity", low: int = 1, high: int = 3) -> tupl
     return (f"check:{column}", F.coalesce(~((q >= low) & (q <= high)), F.lit(False)))
 
 
-def flag_shared(df: DataFrame, column: str, flag: str) -> DataFrame:
-    """Adds boolean ``flag``: the row's non-null ``column`` value occurs in more than one row."""
-    shared = (
+def _shared_values(df: DataFrame, column: str, flag: str) -> DataFrame:
+    return (
         df.filter(F.col(column).isNotNull())
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("_c"))
         .filter(F.col("_c") > 1)
         .select(F.col(column).alias(f"_{flag}_v"), F.lit(True).alias(flag))
     )
-    joined = df.join(shared, df[column] == shared[f"_{flag}_v"], "left").drop(f"_{flag}_v")
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def flag_shared(df: DataFrame, column: str, flag: str) -> DataFrame:
+    """Adds boolean ``flag``: the row's non-null ``column`` value occurs in more than one row."""
+    return flag_shared_many(df, {column: flag})
+
+
+def flag_shared_many(df: DataFrame, flags: dict[str, str]) -> DataFrame:
+    """Adds one boolean per ``column -> flag``: the row's non-null value occurs in more than one row.
+
+    Every list of repeated values is aggregated from ``df`` itself (not from the previous
+    check's output), so no check recomputes another's join; each list is joined back on its
+    value, which adaptive execution splits when one value is very frequent.
+    """
+    out = df
+    for column, flag in flags.items():
+        shared = _shared_values(df, column, flag)
+        out = out.join(shared, out[column] == shared[f"_{flag}_v"], "left").drop(f"_{flag}_v")
+        out = out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return out
 
 
 def flag_missing_parent(
@@ -225,11 +242,9 @@ def validate_users(raw: DataFrame, now: dt.datetime) -> Validated:
     """The user rules, uniqueness of sid, username and email judged over all input rows first."""
     spec = USERS
     df = fill_unset(conform(raw, spec), "created_at", now)
-    df = flag_shared(df, spec.key, "_key_shared")
+    df = flag_shared_many(df, {spec.key: "_key_shared", **{c: f"_dup_{c}" for c in spec.unique}})
     rules = [("primary_key", F.col(spec.key).isNull() | F.col("_key_shared"))]
-    for c in spec.unique:
-        df = flag_shared(df, c, f"_dup_{c}")
-        rules.append((f"unique:{c}", F.col(f"_dup_{c}")))
+    rules += [(f"unique:{c}", F.col(f"_dup_{c}")) for c in spec.unique]
     rules += not_null_rules(spec.required) + length_rules(spec.max_lengths)
     return split_valid(with_rules(df, rules), [n for n, _ in spec.columns])
 
