@@ -7,10 +7,10 @@ of one probe and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.timing import endpoint, millis_between, seconds_rounded
+from tessera.functions.timing import endpoint, micros_between, millis_between, seconds_rounded
 from tessera.operators.ordering import sequence_gaps
 from tessera.operators.quantiles import approx_quantile, latency_summary
 from tessera.sources.tables import read_table
@@ -173,3 +173,36 @@ SELECT run_id, prev + 1 AS first_missing, seq - 1 AS last_missing, seq - prev -
 UNION ALL
 SELECT run_id, 0, min(seq) - 1, min(seq) FROM p GROUP BY run_id HAVING min(seq) > 0
 """
+
+
+def instance_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instance restart: the previous life's start and last handled probe, the new start, and
+    the downtime between them in seconds (exact microseconds / 1e6).
+
+    The window runs over one row per life (an aggregated table), not over probes.
+    """
+    handled = probes(spark, data_dir).filter(F.col("started_at").isNotNull() & F.col("handled_at").isNotNull())
+    lives = handled.groupBy("instance", "started_at").agg(F.max("handled_at").alias("last_handled_at"))
+    w = Window.partitionBy("instance").orderBy("started_at")
+    paired = lives.select(
+        "instance",
+        F.lag("started_at").over(w).alias("previous_started_at"),
+        F.lag("last_handled_at").over(w).alias("previous_last_handled_at"),
+        "started_at",
+    ).filter(F.col("previous_started_at").isNotNull())
+    return paired.withColumn(
+        "downtime_s", micros_between(F.col("previous_last_handled_at"), F.col("started_at")) / F.lit(1_000_000.0)
+    )
+
+
+INSTANCE_DOWNTIME_SQL = f"""
+WITH {_PROBES},
+l AS (SELECT instance, started_at, max(handled_at) AS last_handled_at FROM p
+      WHERE started_at IS NOT NULL AND handled_at IS NOT NULL GROUP BY instance, started_at),
+w AS (SELECT instance, lag(started_at) OVER (PARTITION BY instance ORDER BY started_at) AS previous_started_at,
+             lag(last_handled_at) OVER (PARTITION BY instance ORDER BY started_at) AS previous_last_handled_at,
+             started_at FROM l)
+SELECT instance, previous_started_at, previous_last_handled_at, started_at,
+       date_diff('microsecond', previous_last_handled_at, started_at) / 1000000.0 AS downtime_s
+FROM w WHERE previous_started_at IS NOT NULL
+"""

@@ -15,6 +15,7 @@ CASES = [
     (probes.instance_lives, probes.INSTANCE_LIVES_SQL),
     (probes.instance_latest_uptime, probes.INSTANCE_LATEST_UPTIME_SQL),
     (probes.probe_alternation_audit, probes.PROBE_ALTERNATION_AUDIT_SQL),
+    (probes.instance_downtime, probes.INSTANCE_DOWNTIME_SQL),
 ]
 
 
