@@ -206,3 +206,36 @@ SELECT instance, previous_started_at, previous_last_handled_at, started_at,
        date_diff('microsecond', previous_last_handled_at, started_at) / 1000000.0 AS downtime_s
 FROM w WHERE previous_started_at IS NOT NULL
 """
+
+
+def run_target_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the mean latency of each of its two targets and their difference, to spot one slow
+    instance inside runs that pool both: run_id, first_target, first_avg_ms, second_target,
+    second_avg_ms, gap_ms (second minus first). Targets are as in the alternation audit.
+    """
+    p = probes(spark, data_dir).select("run_id", "seq", "instance", "latency_ms")
+    even = F.col("seq") % 2 == 0
+    targets = p.groupBy("run_id").agg(
+        F.min(F.when(even, F.struct("seq", "instance")))["instance"].alias("first_target"),
+        F.min(F.when(~even, F.struct("seq", "instance")))["instance"].alias("second_target"),
+    )
+    means = p.groupBy("run_id", "instance").agg(F.avg("latency_ms").alias("avg_ms"))
+    first = means.select("run_id", F.col("instance").alias("first_target"), F.col("avg_ms").alias("first_avg_ms"))
+    second = means.select("run_id", F.col("instance").alias("second_target"), F.col("avg_ms").alias("second_avg_ms"))
+    out = targets.join(first, ["run_id", "first_target"], "left").join(second, ["run_id", "second_target"], "left")
+    return out.select(
+        "run_id", "first_target", "first_avg_ms", "second_target", "second_avg_ms",
+        (F.col("second_avg_ms") - F.col("first_avg_ms")).alias("gap_ms"),
+    )
+
+
+RUN_TARGET_LATENCY_SQL = f"""
+WITH {_PROBES},
+t AS (SELECT run_id, arg_min(instance, seq) FILTER (WHERE seq % 2 = 0) AS first_target,
+             arg_min(instance, seq) FILTER (WHERE seq % 2 = 1) AS second_target FROM p GROUP BY run_id),
+m AS (SELECT run_id, instance, avg(latency_ms) AS avg_ms FROM p GROUP BY run_id, instance)
+SELECT t.run_id, t.first_target, a.avg_ms AS first_avg_ms, t.second_target, b.avg_ms AS second_avg_ms,
+       b.avg_ms - a.avg_ms AS gap_ms
+FROM t LEFT JOIN m a ON a.run_id = t.run_id AND a.instance = t.first_target
+       LEFT JOIN m b ON b.run_id = t.run_id AND b.instance = t.second_target
+"""

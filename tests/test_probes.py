@@ -16,6 +16,7 @@ CASES = [
     (probes.instance_latest_uptime, probes.INSTANCE_LATEST_UPTIME_SQL),
     (probes.probe_alternation_audit, probes.PROBE_ALTERNATION_AUDIT_SQL),
     (probes.instance_downtime, probes.INSTANCE_DOWNTIME_SQL),
+    (probes.run_target_latency, probes.RUN_TARGET_LATENCY_SQL),
 ]
 
 
