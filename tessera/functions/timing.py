@@ -27,3 +27,8 @@ def seconds_rounded(start: Column, end: Column, digits: int = 2) -> Column:
 def endpoint(host: Column, port: Column) -> Column:
     """The ``host:port`` label of a server instance."""
     return F.concat(host, F.lit(":"), port.cast("string"))
+
+
+def hour_start(ts: Column) -> Column:
+    """The wall-clock hour a ``timestamp_ntz`` falls in, built from its own fields (no zone shift)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.requests import json_operands, list_stats
 from tessera.functions.text import greeting, stats_reply
+from tessera.functions.timing import hour_start
 from tessera.operators.ordering import OrderBy, assign_round_robin
 from tessera.operators.stats import summarize_values
 from tessera.sources.tables import read_table
@@ -151,3 +152,26 @@ CALLS_ROUND_ROBIN_SQL = """
 SELECT call_id, seq, CASE seq % 2 WHEN 0 THEN 'node-a:5000' ELSE 'node-b:5001' END AS target
 FROM (SELECT call_id, row_number() OVER (ORDER BY call_id) - 1 AS seq FROM assistant_calls)
 """
+
+
+def hourly_call_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per transport, method and hour of arrival, flagging each day's busiest hour
+    (ties: the earliest), to size the service: transport, method, hour, n_calls, is_peak.
+
+    Calls are first counted per hour (partial aggregation); the ranking window runs over that
+    hourly table, not over calls.
+    """
+    calls = _calls(spark, data_dir)
+    hourly = calls.groupBy("transport", "method", hour_start(F.col("received_at")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_calls")
+    )
+    w = Window.partitionBy("transport", "method", F.to_date("hour")).orderBy(F.col("n_calls").desc(), "hour")
+    return hourly.withColumn("is_peak", F.row_number().over(w) == 1)
+
+
+HOURLY_CALL_VOLUME_SQL = """
+WITH h AS (SELECT transport, method, date_trunc('hour', received_at) AS hour, count(*) AS n_calls
+           FROM assistant_calls GROUP BY transport, method, date_trunc('hour', received_at)),
+r AS (SELECT *, row_number() OVER (PARTITION BY transport, method, CAST(hour AS DATE) ORDER BY n_calls DESC, hour) AS rn FROM h)
+SELECT transport, method, hour, n_calls, rn = 1 AS is_peak FROM r
+"""

@@ -11,6 +11,7 @@ CASES = [
     (calls.multiply_answers, calls.MULTIPLY_ANSWERS_SQL),
     (calls.institution_values, calls.INSTITUTION_VALUES_SQL),
     (calls.calls_round_robin, calls.CALLS_ROUND_ROBIN_SQL),
+    (calls.hourly_call_volume, calls.HOURLY_CALL_VOLUME_SQL),
 ]
 
 
