@@ -38,3 +38,30 @@ def json_operands(body: Column) -> tuple[Column, Column, Column]:
     y_ok, y = _json_number(doc, "yin")
     valid = is_object & F.coalesce(x_ok & y_ok, F.lit(False))
     return valid, F.when(valid, x), F.when(valid, y)
+
+
+def json_operand_problem(body: Column) -> Column:
+    """Why a JSON multiplication body cannot be answered, or null when it can.
+
+    The first cause that applies: ``not_json`` (not a JSON object), ``missing_key``, ``null_operand``
+    (a JSON null), ``non_numeric`` (a quoted or other non-number value).
+    """
+    doc = F.try_parse_json(body)
+    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    kinds = [F.schema_of_variant(F.try_variant_get(doc, f"$.{k}", "variant")) for k in ("xin", "yin")]
+    missing = reduce_or([k.isNull() for k in kinds])
+    null_value = reduce_or([k == "VOID" for k in kinds])
+    numeric = [k.isin(*_NUMERIC_VARIANTS) | k.startswith("DECIMAL") for k in kinds]
+    return (
+        F.when(~is_object, F.lit("not_json"))
+        .when(missing, F.lit("missing_key"))
+        .when(null_value, F.lit("null_operand"))
+        .when(~(numeric[0] & numeric[1]), F.lit("non_numeric"))
+    )
+
+
+def reduce_or(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out

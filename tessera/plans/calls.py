@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.requests import json_operands, list_stats
+from tessera.functions.requests import json_operand_problem, json_operands, list_stats
 from tessera.functions.text import greeting, stats_reply
 from tessera.functions.timing import hour_start
 from tessera.operators.ordering import OrderBy, assign_round_robin
@@ -175,3 +175,39 @@ WITH h AS (SELECT transport, method, date_trunc('hour', received_at) AS hour, co
 r AS (SELECT *, row_number() OVER (PARTITION BY transport, method, CAST(hour AS DATE) ORDER BY n_calls DESC, hour) AS rn FROM h)
 SELECT transport, method, hour, n_calls, rn = 1 AS is_peak FROM r
 """
+
+
+def multiply_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multiply calls that could not be answered, per transport and cause, to fix clients:
+    transport, cause, n_calls. REST causes come from the JSON body; a Java RMI call fails on a
+    null operand; gRPC reads unset operands as 0.0 and never fails.
+    """
+    calls = _calls(spark, data_dir).filter(F.col("method") == "Multiply")
+    t = F.col("transport")
+    cause = (
+        F.when(t == "rest", json_operand_problem(F.col("body")))
+        .when((t == "rmi") & (F.col("xin").isNull() | F.col("yin").isNull()), F.lit("null_operand"))
+    )
+    failed = calls.select("transport", cause.alias("cause")).filter(F.col("cause").isNotNull())
+    return failed.groupBy("transport", "cause").agg(F.count(F.lit(1)).alias("n_calls"))
+
+
+MULTIPLY_ERROR_BREAKDOWN_SQL = """
+WITH j AS (SELECT transport, xin, yin, CASE WHEN coalesce(json_valid(body), false) THEN body END AS jb
+           FROM assistant_calls WHERE method = 'Multiply'),
+o AS (SELECT *, CASE WHEN json_type(jb) = 'OBJECT' THEN jb END AS ob FROM j),
+k AS (SELECT *, json_type(ob, '$.xin') AS kx, json_type(ob, '$.yin') AS ky FROM o),
+c AS (
+  SELECT transport,
+    CASE
+      WHEN transport = 'rest' THEN CASE
+        WHEN ob IS NULL THEN 'not_json'
+        WHEN kx IS NULL OR ky IS NULL THEN 'missing_key'
+        WHEN kx = 'NULL' OR ky = 'NULL' THEN 'null_operand'
+        WHEN kx NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE') OR ky NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 'non_numeric'
+      END
+      WHEN transport = 'rmi' AND (xin IS NULL OR yin IS NULL) THEN 'null_operand'
+    END AS cause
+  FROM k)
+SELECT transport, cause, count(*) AS n_calls FROM c WHERE cause IS NOT NULL GROUP BY transport, cause
+"""

@@ -12,6 +12,7 @@ CASES = [
     (calls.institution_values, calls.INSTITUTION_VALUES_SQL),
     (calls.calls_round_robin, calls.CALLS_ROUND_ROBIN_SQL),
     (calls.hourly_call_volume, calls.HOURLY_CALL_VOLUME_SQL),
+    (calls.multiply_error_breakdown, calls.MULTIPLY_ERROR_BREAKDOWN_SQL),
 ]
 
 
