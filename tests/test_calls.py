@@ -71,3 +71,14 @@ def test_round_robin_counts_balanced(spark, sf):
     out = calls.calls_round_robin(spark, sf, targets=["a", "b", "c"])
     counts = sorted(r[1] for r in out.groupBy("target").count().collect())
     assert counts[-1] - counts[0] <= 1
+
+
+def test_json_operand_problem_causes(spark):
+    from tessera.functions.requests import json_operand_problem
+
+    # Made-up request bodies for the test, one per cause.
+    bodies = ['{"xin": 1.5, "yin": 6}', "xin=1&yin=2", "[1, 2]", '{"xin": 1}', '{"xin": null, "yin": 2}',
+              '{"xin": "3", "yin": 2}', None]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = [r[0] for r in df.select(json_operand_problem(F.col("body"))).collect()]
+    assert got == [None, "not_json", "not_json", "missing_key", "null_operand", "non_numeric", "not_json"]
