@@ -77,7 +77,7 @@ class Encoder:
 
     def _encode_slice(self, text: str) -> bytes:
         words = self.cut(text)
-        new = list(set(words) - self.words.keys())
+        new = [w for w in set(words) if w not in self.words]
         if len(self.words) + len(new) > CACHED_WORDS:
             self.words.clear()
             new = list(set(words))
