@@ -61,10 +61,11 @@ def keep_rows(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id", tex
 def number_within(rows: DataFrame, by: str, name: str) -> DataFrame:
     """Adds ``name``: a gapless number from 0 within each value of ``by``, for rows with a ``_row`` number.
 
-    Every group is dealt over enough buckets to hold about a million rows each; bucket counts
-    give the offsets, so a group of any size is numbered by many tasks.
+    Every group is dealt over as many buckets as a shuffle has partitions, or more if they would hold
+    over a million rows; bucket counts give the offsets, so a group of any size is numbered by many tasks.
     """
-    buckets = max(1, math.ceil(rows.count() / ROWS_PER_TASK))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, math.ceil(rows.count() / ROWS_PER_TASK))
     dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64("_row"), F.lit(buckets)))
     before = Window.partitionBy(by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
