@@ -11,11 +11,13 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 SLICE = 1 << 20
 # Python counts these as white space, the tokenizers library does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACED_WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+# Punctuation that every tokenizer known here splits off the letters before it.
+MARKS = ".,;:!?%#$&*|"
 WORD_BORDER = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -31,15 +33,22 @@ def _word_cutter(path: str) -> Callable[[str], list[str]] | None:
     lies between words drops white space altogether.
     """
     with open(path, encoding="utf-8") as file:
-        rule = json.load(file)["pre_tokenizer"] or {}
+        settings = json.load(file)
+    rule = settings["pre_tokenizer"] or {}
     first = (rule.get("pretokenizers") or [rule])[0]
     if first.get("type") == "ByteLevel" and first.get("use_regex") and not first.get("add_prefix_space"):
         return SPACED_WORDS.findall
     if first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert"):
-        return str.split
+        steps = (settings["normalizer"] or {}).get("normalizers", [])
+        return _lower_words if {"type": "Lowercase"} in steps else str.split
     return None
 
 
+def _lower_words(text: str) -> list[str]:
+    """Words in lower case, so that capitals share a cache entry. Only sigma's lower case depends on its place."""
+    return (text if "Σ" in text else text.lower()).split()
+
+
 def _slices(text: str) -> Iterator[str]:
     """Parts of a long text, cut before a single space between words, where no token can cross."""
     at = 0
@@ -77,12 +86,17 @@ class Encoder:
 
     def _encode_slice(self, text: str) -> bytes:
         words = self.cut(text)
-        new = [w for w in set(words) if w not in self.words]
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = list(set(words))
+        known = self.words
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        new = {w for w in words if w not in known}
         if new:
-            self.words.update(zip(new, self._encode_all(new)))
+            cores = {w: w.rstrip(MARKS) for w in new}
+            marked = {w: core for w, core in cores.items() if core != w and core[-1:].isalpha()}
+            parts = {p for w, core in marked.items() for p in (core, w[len(core) :])} | (new - marked.keys())
+            missing = [p for p in parts if p not in known]
+            known.update(zip(missing, self._encode_all(missing)))
+            known.update((w, known[core] + known[w[len(core) :]]) for w, core in marked.items())
         return b"".join(map(self.words.__getitem__, words))
 
 
