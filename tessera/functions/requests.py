@@ -19,6 +19,16 @@ def list_stats(values: Column) -> tuple[Column, Column, Column]:
     )
 
 
+def _whole_json(body: Column) -> Column:
+    """``body`` parsed as one JSON value, or null if anything else follows it.
+
+    The parser stops after the first value, so the body is put into an array with an end mark after it.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"#end"]')))
+    ends = F.try_variant_get(pair, "$[1]", "string") == "#end"
+    return F.when(ends, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def _json_number(doc: Column, key: str) -> tuple[Column, Column]:
     node = F.try_variant_get(doc, f"$.{key}", "variant")
     kind = F.schema_of_variant(node)
@@ -32,7 +42,7 @@ def json_operands(body: Column) -> tuple[Column, Column, Column]:
     Key order, spacing and extra keys do not matter and integers count as doubles; a missing
     key, a null or quoted value, or text that is not JSON makes ``valid`` false.
     """
-    doc = F.try_parse_json(body)
+    doc = _whole_json(body)
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
     x_ok, x = _json_number(doc, "xin")
     y_ok, y = _json_number(doc, "yin")
@@ -40,13 +50,24 @@ def json_operands(body: Column) -> tuple[Column, Column, Column]:
     return valid, F.when(valid, x), F.when(valid, y)
 
 
+def multiply_operands(transport: Column, xin: Column, yin: Column, body: Column) -> tuple[Column, Column, Column]:
+    """``(xin, yin, error)`` of a Multiply call: REST reads its JSON body, gRPC takes unset as 0.0, RMI needs both."""
+    valid, x, y = json_operands(body)
+    rest, grpc = transport == "rest", transport == "grpc"
+    return (
+        F.when(rest, x).when(grpc, F.coalesce(xin, F.lit(0.0))).otherwise(xin),
+        F.when(rest, y).when(grpc, F.coalesce(yin, F.lit(0.0))).otherwise(yin),
+        F.when(rest, ~valid).when(grpc, F.lit(False)).otherwise(xin.isNull() | yin.isNull()),
+    )
+
+
 def json_operand_problem(body: Column) -> Column:
     """Why a JSON multiplication body cannot be answered, or null when it can.
 
     The first cause that applies: ``not_json`` (not a JSON object), ``missing_key``, ``null_operand``
     (a JSON null), ``non_numeric`` (a quoted or other non-number value).
     """
-    doc = F.try_parse_json(body)
+    doc = _whole_json(body)
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
     kinds = [F.schema_of_variant(F.try_variant_get(doc, f"$.{k}", "variant")) for k in ("xin", "yin")]
     missing = reduce_or([k.isNull() for k in kinds])

@@ -100,8 +100,9 @@ def stats_reply(name: Column, institution: Column, values: Column, lo: Column, h
 
 def log_timestamp_text(ts: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS.ffffff``, with the dot and fraction left out when the fraction is zero."""
-    full = F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, r"\.000000$", "")
+    # The plain text form drops trailing zeros of the fraction, and all of it when it is zero.
+    text = ts.cast("string")
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def heartbeat_line(ts: Column) -> Column:

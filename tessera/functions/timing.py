@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Exact microseconds from ``start`` to ``end`` (null if either is null)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Exact microseconds from ``start`` to ``end`` (null if either is null), with no zone involved."""
+    seconds = (end - start).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def millis_between(start: Column, end: Column) -> Column:

@@ -210,11 +210,11 @@ def compare_matrices(a: DataFrame, b: DataFrame, tol: float = 0.0) -> DataFrame:
     """Cell-by-cell comparison: ``(n_cells, n_diff, equal)``.
 
     A cell present on one side only, or NaN on either side, counts as a difference, as in a
-    C ``!=`` comparison.
+    C ``!=`` comparison. Equal infinities are equal.
     """
     joined = a.alias("l").join(b.alias("r"), ["i", "j"], "full")
     lv, rv = F.col("l.v"), F.col("r.v")
-    differs = lv.isNull() | rv.isNull() | F.isnan(lv) | F.isnan(rv) | (F.abs(lv - rv) > F.lit(tol))
+    differs = lv.isNull() | rv.isNull() | F.isnan(lv) | F.isnan(rv) | ((lv != rv) & ~(F.abs(lv - rv) <= F.lit(tol)))
     return joined.agg(
         F.count(F.lit(1)).alias("n_cells"), F.count_if(differs).alias("n_diff")
     ).withColumn("equal", F.col("n_diff") == 0)

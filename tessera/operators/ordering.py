@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.literals import typed_literal
 from tessera.operators.joins import small_enough
+from tessera.session import checkpoint_root
 
 ROWS_PER_BUCKET = 2_000_000
 TREE_BUCKETS = 1024
@@ -176,6 +177,9 @@ def _tag_buckets(
     starts = ranked.filter((F.col("_rn") > 1) & (sub_index(F.col("_rn")) > sub_index(F.col("_rn") - 1)))
     # At most `first` rows of at most `second` bounds each: a small table, broadcast by construction.
     sub = starts.groupBy("_b1").agg(F.array_sort(F.array_distinct(F.collect_list("_key"))).alias("_sub"))
+    # A sample depends on row order, which may change when it is drawn again: all passes must use this one.
+    checkpoint_root(df.sparkSession)
+    sub = sub.checkpoint()
     tagged = df.withColumn("_b1", level1).join(F.broadcast(sub), "_b1", "left")
     level2 = _count_at_most(F.col("_sub"), order.key(), second).cast("long")
     bucket = F.col("_b1") * F.lit(second + 1) + level2

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.requests import json_operand_problem, json_operands, list_stats
+from tessera.functions.requests import json_operand_problem, list_stats, multiply_operands
 from tessera.functions.text import greeting, stats_reply
 from tessera.functions.timing import hour_start
 from tessera.operators.ordering import OrderBy, assign_round_robin
@@ -47,15 +47,7 @@ def answer_multiplications(calls: DataFrame) -> DataFrame:
 
     REST reads a JSON body; gRPC reads unset operands as 0.0; Java RMI cannot take a null.
     """
-    valid, jx, jy = json_operands(F.col("body"))
-    t = F.col("transport")
-    xin = F.when(t == "rest", jx).when(t == "grpc", F.coalesce(F.col("xin"), F.lit(0.0))).otherwise(F.col("xin"))
-    yin = F.when(t == "rest", jy).when(t == "grpc", F.coalesce(F.col("yin"), F.lit(0.0))).otherwise(F.col("yin"))
-    error = (
-        F.when(t == "rest", ~valid)
-        .when(t == "grpc", F.lit(False))
-        .otherwise(F.col("xin").isNull() | F.col("yin").isNull())
-    )
+    xin, yin, error = multiply_operands(F.col("transport"), F.col("xin"), F.col("yin"), F.col("body"))
     out = calls.select("call_id", "transport", xin.alias("xin"), yin.alias("yin"), error.alias("error"))
     return out.select("call_id", "transport", "xin", "yin",
                       F.when(~F.col("error"), F.col("xin") * F.col("yin")).alias("result"), "error")

@@ -13,9 +13,9 @@ def test_seed_then_append_product(spark, tmp_path):
     # Made-up catalogue rows for the test: three seed products, then one appended row with
     # stock and price but no description.
     seed = spark.createDataFrame(
-        [(1, "SUSTech Hoodie", "🧥 Warm", "Apparel", 49.99, None, None),
-         (2, "SUSTech Water Bottle", "💧 Cold", "Drinkware", 19.98, None, None),
-         (3, "SUSTech Notebook", "📓 Lined", "Stationery", 9.97, None, None)],
+        [(1, "Folding Lamp", "🔦 Dims in three steps", "Lighting", 31.40, None, None),
+         (2, "Garden Kneeler", None, "Outdoor", 24.15, "Soft on knees", None),
+         (3, "Chess Clock", "⏱ Two displays", "Games", 57.05, None, None)],
         "id long, name string, description string, category string, price double, slogan string, created_at timestamp_ntz",
     )
     batch = store.validate_products(seed, NOW)
@@ -71,9 +71,9 @@ def test_foreign_keys_and_cascade(spark):
 def test_order_pricing_golden(spark):
     from tessera.plans.sales import price_orders
 
-    products = spark.createDataFrame([(1, "Hoodie", "Apparel", 49.99), (2, "Bottle", "Drinkware", 19.98)],
+    products = spark.createDataFrame([(1, "Lamp", "Lighting", 31.40), (2, "Kneeler", "Outdoor", 24.15)],
                                      "id long, name string, category string, price double")
     orders = spark.createDataFrame([(1, 1, 1, 3), (2, 1, 2, 2), (3, 1, 2, None), (4, 1, 9, 1)],
                                    "id long, user_id long, product_id long, quantity int")
     got = {r["id"]: r["total_price"] for r in price_orders(orders, products).collect()}
-    assert {k: (str(v) if v is not None else None) for k, v in got.items()} == {1: "149.97", 2: "39.96", 3: None}
+    assert {k: (str(v) if v is not None else None) for k, v in got.items()} == {1: "94.20", 2: "48.30", 3: None}

@@ -142,3 +142,10 @@ def test_round_robin_twenty_requests(spark):
     got = sorted(rows_of(assign_targets(calls, ["node1:5000", "node2:5001"])))
     assert [r[2] for r in got] == ["node1:5000", "node2:5001"] * 10
     assert [r[1] for r in got] == list(range(20))
+
+
+def test_two_level_positions_stay_unique_when_row_order_changes(spark):
+    # A shuffle by a random value gives the rows another order every time they are computed.
+    df = spark.range(20_000).select(F.col("id").alias("key")).repartition(6, F.rand())
+    out = with_global_index(df, OrderBy.of("key"), name="seq", rows_per_bucket=100, tree_buckets=16, sub_buckets=32)
+    assert sorted(r["seq"] for r in out.select("seq").collect()) == list(range(20_000))
