@@ -53,6 +53,41 @@ class OrdinalModel:
         return _sigmoid(self.weights[found].sum() - self.thresholds)
 
 
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.diff(keys, prepend=-1))
+
+
+def _climb(
+    index: np.ndarray, owner: np.ndarray, grades: np.ndarray, weights: np.ndarray, cuts: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds after ``STEPS`` steps; ``index`` and ``owner`` pair features with rows, in order of rows."""
+    n, n_cuts = len(grades), len(cuts)
+    row_starts = _run_starts(owner)
+    filled = owner[row_starts]
+    by_feature = np.argsort(index, kind="stable")
+    holders, feature_starts = owner[by_feature], _run_starts(index[by_feature])
+    score = np.zeros(n)
+    squares, cut_squares = np.full(len(weights), 1e-8), np.full(n_cuts, 1e-8)
+    for _ in range(STEPS):
+        if len(index):
+            score[filled] = np.add.reduceat(weights[index], row_starts)
+        edges = np.concatenate(([-np.inf], cuts, [np.inf]))
+        low, high = _sigmoid(edges[grades] - score), _sigmoid(edges[grades + 1] - score)
+        if len(index):
+            slope = np.add.reduceat((1 - low - high)[holders], feature_starts) / n
+            squares += slope**2
+            step = RATE / np.sqrt(squares)
+            weights = weights - step * slope
+            weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty, 0)
+        likely = np.maximum(high - low, 1e-12)
+        above = np.bincount(grades, -high * (1 - high) / likely, n_cuts + 1)[:-1]
+        cut_slope = (above + np.bincount(grades, low * (1 - low) / likely, n_cuts + 1)[1:]) / n
+        cut_squares += cut_slope**2
+        cuts = np.maximum.accumulate(cuts - RATE * cut_slope / np.sqrt(cut_squares))
+    return weights, cuts
+
+
 def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int) -> OrdinalModel:
     """Maximum likelihood: first with an L1 penalty, which leaves most words without any weight, then without
     it on the others, so that the penalty does not shrink them.
@@ -60,38 +95,22 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int) -> OrdinalMod
     Features of fewer than four rows are ignored. Without rows every grade is equally likely.
     """
     size = 1 << BITS
-    even = -np.log(np.arange(n_grades - 1, 0, -1) / np.arange(1, n_grades))
+    cuts = -np.log(np.arange(n_grades - 1, 0, -1) / np.arange(1, n_grades))
+    full = np.zeros(size, np.float32)
     if not rows:
-        return OrdinalModel(np.zeros(size, np.float32), even)
+        return OrdinalModel(full, cuts)
     index = np.concatenate(rows)
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    common = np.bincount(index, minlength=size) >= RARE
-    kept = common[index]
-    used, index = np.unique(index[kept], return_inverse=True)
-    owner = owner[kept]
-    weights, squares = np.zeros(len(used)), np.full(len(used), 1e-8)
-    cuts, cut_squares = even.copy(), np.full(n_grades - 1, 1e-8)
-    n = len(rows)
-    for step_no in range(2 * STEPS):
-        penalty = PENALTY if step_no < STEPS else 0.0
-        if step_no == STEPS:
-            chosen = weights != 0
-        score = np.bincount(owner, weights[index], n)
-        edges = np.concatenate(([-np.inf], cuts, [np.inf]))
-        low, high = _sigmoid(edges[grades] - score), _sigmoid(edges[grades + 1] - score)
-        slope = np.bincount(index, (1 - low - high)[owner], len(used)) / n
-        likely = np.maximum(high - low, 1e-12)
-        cut_slope = np.bincount(grades, -high * (1 - high) / likely, n_grades)[:-1] + np.bincount(grades, low * (1 - low) / likely, n_grades)[1:]
-        squares += slope**2
-        step = RATE / np.sqrt(squares)
-        weights -= step * slope
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty, 0)
-        if step_no >= STEPS:
-            weights *= chosen
-        cut_squares += (cut_slope / n) ** 2
-        cuts = np.maximum.accumulate(cuts - RATE * cut_slope / n / np.sqrt(cut_squares))
-    full = np.zeros(size, np.float32)
-    full[used] = weights
+    chosen = np.bincount(index, minlength=size) >= RARE
+    weights = np.zeros(size)
+    for penalty in (PENALTY, 0.0):
+        kept = chosen[index]
+        index, owner = index[kept], owner[kept]
+        used, places = np.unique(index, return_inverse=True)
+        found, cuts = _climb(places, owner, grades, weights[used], cuts, penalty)
+        weights[used] = found
+        chosen = weights != 0
+    full[used] = found
     return OrdinalModel(full, cuts)
 
 
