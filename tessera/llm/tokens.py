@@ -89,15 +89,29 @@ class Encoder:
         known = self.words
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = {w for w in words if w not in known}
-        if new:
-            cores = {w: w.rstrip(MARKS) for w in new}
-            marked = {w: core for w, core in cores.items() if core != w and core[-1:].isalpha()}
-            parts = {p for w, core in marked.items() for p in (core, w[len(core) :])} | (new - marked.keys())
-            missing = [p for p in parts if p not in known]
-            known.update(zip(missing, self._encode_all(missing)))
-            known.update((w, known[core] + known[w[len(core) :]]) for w, core in marked.items())
-        return b"".join(map(self.words.__getitem__, words))
+        found = list(map(known.get, words))
+        gaps = [at for at, ids in enumerate(found) if ids is None]
+        if gaps:
+            self._learn({words[at] for at in gaps})
+            for at in gaps:
+                found[at] = known[words[at]]
+        return b"".join(found)
+
+    def _learn(self, new: set[str]) -> None:
+        """Adds ``new`` words to the cache; marks after a word are encoded apart from it."""
+        known = self.words
+        missing, marked = set(), []
+        for word in new:
+            core = word.rstrip(MARKS)
+            if len(core) == len(word) or not core[-1:].isalpha():
+                missing.add(word)
+                continue
+            marks = word[len(core) :]
+            marked.append((word, core, marks))
+            missing.update(part for part in (core, marks) if part not in known)
+        parts = list(missing)
+        known.update(zip(parts, self._encode_all(parts)))
+        known.update((word, known[core] + known[marks]) for word, core, marks in marked)
 
 
 @lru_cache(maxsize=4)
