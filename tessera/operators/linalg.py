@@ -6,7 +6,7 @@ Cell form is ``(i long, j long, v double)``; a missing cell is 0. Row form is
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,9 @@ from tessera.operators.blocks import block_size
 from tessera.operators.ordering import with_global_index
 
 
-# Largest right-hand side (in cells) shipped to every executor as a dense array; larger ones
-# use the join-and-sum plan. 4M doubles are 32 MB.
-MAX_BROADCAST_CELLS = 4_000_000
+# Largest right-hand side (rows x columns) shipped to every executor as a dense array, and largest dense
+# block a task holds; larger matrices use the join-and-sum plan. 4M doubles are 32 MB.
+MAX_DENSE_CELLS = 4_000_000
 
 
 def generate_matrix(spark: SparkSession, rows: int, cols: int, f: Callable[[Column, Column], Column]) -> DataFrame:
@@ -51,22 +51,32 @@ def densify(batch: pa.RecordBatch, width: int) -> np.ndarray:
     Cells outside columns 0 .. width - 1 are left out; a row with no such cell stays all zeros.
     """
     cells = batch.column("cells")
-    lengths = np.diff(cells.offsets.to_numpy())
     flat = cells.flatten()
     j = flat.field("j").to_numpy(zero_copy_only=False)
     v = flat.field("v").to_numpy(zero_copy_only=False)
-    rows = np.repeat(np.arange(batch.num_rows), lengths)
+    rows = np.repeat(np.arange(batch.num_rows), np.diff(cells.offsets.to_numpy()))
     keep = (j >= 0) & (j < width)
     x = np.zeros((batch.num_rows, width), dtype=np.float64)
     np.add.at(x, (rows[keep], j[keep]), v[keep])
     return x
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices whose dense form, ``width`` columns wide, stays within ``MAX_DENSE_CELLS``."""
+    step = max(1, MAX_DENSE_CELLS // max(1, width))
+    for batch in batches:
+        for at in range(0, batch.num_rows, step):
+            yield batch.slice(at, step)
+
+
+def _extent(m: DataFrame) -> tuple[int, int]:
+    """``(1 + largest i, 1 + largest j)``; zeros for an empty matrix."""
+    return tuple(int(top) + 1 for top in m.agg(*[F.coalesce(F.max(c), F.lit(-1)) for c in ("i", "j")]).first())
+
+
 def _rows_batches(width: int):
     def run(batches):
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in _blocks(batches, width):
             x = densify(batch, width)
             offsets = pa.array(np.arange(0, x.size + 1, width, dtype=np.int32))
             counts = pa.array(np.diff(batch.column("cells").offsets.to_numpy()).astype(np.int64))
@@ -83,7 +93,7 @@ def cells_to_rows(m: DataFrame, width: int | None = None) -> DataFrame:
     Arrow batch. SQL's map lookup scans its keys, which would make this quadratic in the width.
     """
     if width is None:
-        width = int(m.agg(F.max("j")).first()[0]) + 1
+        width = _extent(m)[1]
     schema = T.StructType(
         [T.StructField("i", T.LongType()), T.StructField("n_cells", T.LongType()),
          T.StructField("row", T.ArrayType(T.DoubleType()))]
@@ -91,34 +101,30 @@ def cells_to_rows(m: DataFrame, width: int | None = None) -> DataFrame:
     return sparse_rows(m).mapInArrow(_rows_batches(width), schema)
 
 
-def collect_small(m: DataFrame, max_cells: int = MAX_BROADCAST_CELLS) -> pa.Table | None:
-    """The cells of ``m`` as one Arrow table if it has at most ``max_cells`` cells, else None.
+def collect_dense(m: DataFrame, max_cells: int | None = None) -> tuple[np.ndarray, np.ndarray] | None:
+    """``(matrix, columns)`` of a small cell-form matrix: dense from (0, 0) on, and which columns have cells.
 
-    The size is counted first, so a large matrix is never pulled to the driver.
+    None if rows x columns exceed ``max_cells`` (``MAX_DENSE_CELLS``), which is checked before any
+    cell is fetched, or if a value is not finite: a missing cell times infinity would become NaN.
     """
-    cells = m.select("i", "j", "v")
-    if cells.count() > max_cells:
+    limit = max_cells or MAX_DENSE_CELLS
+    rows, width = _extent(m)
+    if rows * width > limit or m.count() > limit:
         return None
-    return cells.toArrow()
-
-
-def _dense(cells: pa.Table) -> np.ndarray:
-    """A small cell-form matrix as a dense NumPy array of shape (1 + max i, 1 + max j)."""
-    i = cells.column("i").to_numpy()
-    j = cells.column("j").to_numpy()
-    out = np.zeros((int(i.max()) + 1, int(j.max()) + 1), dtype=np.float64)
-    out[i, j] = cells.column("v").to_numpy()
-    return out
+    cells = m.select("i", "j", "v").toArrow()
+    i, j, v = (cells.column(c).to_numpy() for c in ("i", "j", "v"))
+    if not np.isfinite(v).all():
+        return None
+    out = np.zeros((rows, width), dtype=np.float64)
+    np.add.at(out, (i, j), v)
+    return out, np.unique(j)
 
 
-def _multiply_batches(right, inner: int):
+def _multiply_batches(right):
     def run(batches):
         b = right.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = densify(batch, inner)
-            y = x @ b
+        for batch in _blocks(batches, max(b.shape)):
+            y = densify(batch, b.shape[0]) @ b
             offsets = pa.array(np.arange(0, y.size + 1, y.shape[1], dtype=np.int32))
             rows = pa.ListArray.from_arrays(offsets, pa.array(y.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column("i"), rows], names=["i", "row"])
@@ -126,84 +132,107 @@ def _multiply_batches(right, inner: int):
     return run
 
 
-def matmul_rows(a: DataFrame, b: DataFrame, b_cells: pa.Table | None = None) -> DataFrame:
+def _as_cells(i: np.ndarray, columns: np.ndarray, y: np.ndarray) -> pa.RecordBatch:
+    """The dense block ``y`` as cells: one per row number in ``i`` and column number in ``columns``."""
+    arrays = [pa.array(np.repeat(i, len(columns)), pa.int64()), pa.array(np.tile(columns, len(i)), pa.int64()), pa.array(y.ravel())]
+    return pa.RecordBatch.from_arrays(arrays, names=["i", "j", "v"])
+
+
+def _multiply_to_cells(right):
+    def run(batches):
+        b, columns = right.value
+        for batch in _blocks(batches, max(b.shape)):
+            yield _as_cells(batch.column("i").to_numpy(), columns, densify(batch, b.shape[0]) @ b)
+
+    return run
+
+
+def matmul_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """``C = A B`` in row form ``(i, row)``, one row per distinct i of A, ``row`` of length 1 + max j of B.
 
-    When B is small (at most ``MAX_BROADCAST_CELLS`` cells, checked while fetching it) it is
+    When B is small (at most ``MAX_DENSE_CELLS`` rows x columns, checked before fetching it) it is
     shipped once per executor as a broadcast NumPy array. A's cells are gathered per row (one
     shuffle by i) and each Arrow batch of rows is multiplied by B in one BLAS call; cells of A
     in columns B has no row for contribute nothing. A larger B
     falls back to the join-and-sum plan of :func:`matmul_cells`, which has no size limit.
+    If either matrix is empty, so is the product.
     """
-    if b_cells is None:
-        b_cells = collect_small(b)
-    if b_cells is None:
-        width = int(b.agg(F.max("j")).first()[0]) + 1
-        return cells_to_rows(matmul_cells(a, b, dense=False), width).select("i", "row")
-    dense = _dense(b_cells)
-    inner = dense.shape[0]
-    right = a.sparkSession.sparkContext.broadcast(dense)
+    small = collect_dense(b)
+    if small is None:
+        return cells_to_rows(matmul_cells(a, b, dense=False), _extent(b)[1]).select("i", "row")
+    matrix, columns = small
+    kept = a if len(columns) else a.limit(0)
     schema = T.StructType([T.StructField("i", T.LongType()), T.StructField("row", T.ArrayType(T.DoubleType()))])
-    return sparse_rows(a).mapInArrow(_multiply_batches(right, inner), schema)
+    return sparse_rows(kept).mapInArrow(_multiply_batches(a.sparkSession.sparkContext.broadcast(matrix)), schema)
 
 
 def matmul_cells(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     """``C = A B`` in cell form, one cell per (i of A, j of B), zero results included.
 
-    Dense path: the row-form product, exploded and restricted to the columns present in B.
-    General path: ``A ⋈ B on A.j = B.i`` summed per (i, j), with a broadcast of B only when its
-    size is checked; absent products are filled with 0 from the (small) list of B's columns.
+    Dense path: each batch of A's rows times B's columns that have cells, in one BLAS call.
+    General path: ``A ⋈ B on A.j = B.i`` summed per (i, j); every row of A then meets every column
+    of B, dealt over as many groups of columns as a shuffle has partitions, to fill in the zeros.
     """
-    b_cells = collect_small(b) if dense else None
-    if b_cells is not None:
-        present = sorted(set(b_cells.column("j").to_pylist()))
-        rows = matmul_rows(a, b, b_cells)
-        cells = rows.select("i", F.posexplode("row").alias("j", "v"))
-        return cells.filter(F.col("j").isin(present)).select("i", F.col("j").cast("long").alias("j"), "v")
+    small = collect_dense(b) if dense else None
+    if small is not None:
+        matrix, columns = small
+        right = a.sparkSession.sparkContext.broadcast((matrix[:, columns], columns))
+        kept = a if len(columns) else a.limit(0)
+        return sparse_rows(kept).mapInArrow(_multiply_to_cells(right), "i long, j long, v double")
     right = b.select(F.col("i").alias("k"), F.col("j").alias("bj"), F.col("v").alias("bv"))
     products = a.join(right, a["j"] == right["k"]).groupBy("i", "bj").agg(F.sum(F.col("v") * F.col("bv")).alias("v"))
-    # Zero results: every row of A meets every column of B. B's column list is one value per
-    # column, so it is bounded by B's width and is expanded per row without a join.
-    present = [r[0] for r in b.select("j").distinct().orderBy("j").collect()]
-    grid = a.select("i").distinct().select("i", F.explode(F.array(*[F.lit(c) for c in present])).alias("bj"))
+    groups = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = b.select(F.col("j").alias("bj")).distinct().withColumn("part", F.pmod("bj", F.lit(groups)))
+    rows = a.select("i").distinct().withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+    grid = rows.join(columns, "part").select("i", "bj")
     return grid.join(products, ["i", "bj"], "left").select(
         "i", F.col("bj").cast("long").alias("j"), F.coalesce(F.col("v"), F.lit(0.0)).alias("v")
     )
 
 
+def project_arrays(df: DataFrame, id_col: str, array_col: str, b: DataFrame) -> DataFrame:
+    """Each row's array times the small matrix ``b``, as cells ``(i, j, v)`` with ``i`` from ``id_col``: no shuffle.
+
+    Null and empty arrays give no cells; null elements count as 0, as do those missing from a short array.
+    """
+    small = collect_dense(b)
+    if small is None:
+        raise ValueError("the matrix is too large to be sent to every task, or holds values that are not finite")
+    matrix, columns = small
+    right = df.sparkSession.sparkContext.broadcast((matrix[:, columns], columns))
+    cell = F.transform(array_col, lambda x, j: F.struct(j.cast("long").alias("j"), F.coalesce(x.cast("double"), F.lit(0.0)).alias("v")))
+    rows = df.filter(F.size(array_col) > 0).select(F.col(id_col).cast("long").alias("i"), cell.alias("cells"))
+    return rows.mapInArrow(_multiply_to_cells(right), "i long, j long, v double")
+
+
 def _gram_batches(width: int):
     def run(batches):
         acc = np.zeros((width, width), dtype=np.float64)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in _blocks(batches, width):
             x = densify(batch, width)
             acc += x.T @ x
-        a_idx, b_idx = np.meshgrid(np.arange(width), np.arange(width), indexing="ij")
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(a_idx.ravel(), pa.int64()), pa.array(b_idx.ravel(), pa.int64()), pa.array(acc.ravel())],
-            names=["a", "b", "v"],
-        )
+        yield _as_cells(np.arange(width), np.arange(width), acc)
 
     return run
 
 
 def gram_matrix(a: DataFrame) -> DataFrame:
-    """``G = Aᵀ A`` in cell form over the columns present in A (both orders, so G is symmetric).
+    """``G = Aᵀ A`` in cell form ``(a, b, v)`` over the columns present in A (both orders, so G is symmetric).
 
     Each row's cells are first gathered (one shuffle by i). Each task then multiplies its rows as one
     NumPy block and emits a single ``width x width`` partial sum, so the final aggregation
-    merges one small matrix per task instead of one product per pair of cells.
+    merges one small matrix per task instead of one product per pair of cells. If such a sum would
+    exceed ``MAX_DENSE_CELLS``, the products are joined and summed instead.
     """
-    width = int(a.agg(F.max("j")).first()[0]) + 1
-    present = [r[0] for r in a.select("j").distinct().collect()]
-    rows = sparse_rows(a).select("cells")
-    schema = T.StructType(
-        [T.StructField("a", T.LongType()), T.StructField("b", T.LongType()), T.StructField("v", T.DoubleType())]
-    )
-    partial = rows.mapInArrow(_gram_batches(width), schema)
-    g = partial.groupBy("a", "b").agg(F.sum("v").alias("v"))
-    return g.filter(F.col("a").isin(present) & F.col("b").isin(present))
+    width = _extent(a)[1]
+    if width * width > MAX_DENSE_CELLS:
+        return matmul_cells(transpose_cells(a), a, dense=False).select(F.col("i").alias("a"), F.col("j").alias("b"), "v")
+    partial = sparse_rows(a).select("cells").mapInArrow(_gram_batches(width), "i long, j long, v double")
+    g = partial.groupBy(F.col("i").alias("a"), F.col("j").alias("b")).agg(F.sum("v").alias("v"))
+    present = a.select("j").distinct()
+    for side in ("a", "b"):
+        g = g.join(F.broadcast(present.select(F.col("j").alias(side))), side, "left_semi")
+    return g.select("a", "b", "v")
 
 
 def compare_matrices(a: DataFrame, b: DataFrame, tol: float = 0.0) -> DataFrame:

@@ -96,22 +96,22 @@ SELECT (SELECT count(DISTINCT i) FROM mat_left) * (SELECT count(DISTINCT j) FROM
 def embedding_projection(spark: SparkSession, data_dir: str, width: int = 8) -> DataFrame:
     """Every embedding projected through a generated integer weight matrix, in cell form: i, j, v.
 
-    Embeddings become cells ``(vec_id, position, floor(x * 1000))``; the weights are
-    ``W[k][c] = (k*(c+1) + c) mod 11 - 5``. Integer cells keep the sums independent of order.
+    Values are scaled to integers, ``floor(x * 1000)``; the weights are
+    ``W[k][c] = (k*(c+1) + c) mod 11 - 5``. Integers keep the sums independent of order.
+    A repeated embedding row is projected once for each time it occurs.
     """
-    emb = read_table(spark, data_dir, "embeddings").select("vec_id", F.posexplode("embedding").alias("j", "x"))
-    cells = emb.select(
-        F.col("vec_id").alias("i"), F.col("j").cast("long").alias("j"), F.floor(F.col("x").cast("double") * 1000).cast("double").alias("v")
-    )
-    depth = int(cells.agg(F.max("j")).first()[0]) + 1
-    weights = linalg.generate_matrix(spark, depth, width, lambda k, c: (k * (c + 1) + c) % 11 - 5)
-    return linalg.matmul_cells(cells, weights)
+    emb = read_table(spark, data_dir, "embeddings")
+    depth = emb.agg(F.coalesce(F.max(F.size("embedding")), F.lit(0))).first()[0]
+    weights = linalg.generate_matrix(spark, max(depth, 0), width, lambda k, c: (k * (c + 1) + c) % 11 - 5)
+    scaled = emb.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1000)).alias("scaled"))
+    return linalg.project_arrays(scaled, "vec_id", "scaled", weights)
 
 
 EMBEDDING_PROJECTION_SQL = """
-WITH a AS (SELECT vec_id AS i, generate_subscripts(embedding, 1) - 1 AS j,
-                  floor(CAST(unnest(embedding) AS DOUBLE) * 1000) AS v FROM embeddings),
+WITH e AS (SELECT *, row_number() OVER () AS n FROM embeddings),
+a AS (SELECT n, vec_id AS i, generate_subscripts(embedding, 1) - 1 AS j,
+             floor(CAST(unnest(embedding) AS DOUBLE) * 1000) AS v FROM e),
 w AS (SELECT k.i, c.j, CAST(((k.i * (c.j + 1) + c.j) % 11) - 5 AS DOUBLE) AS v
       FROM range((SELECT max(len(embedding)) FROM embeddings)) k(i), range(8) c(j))
-SELECT a.i, w.j, sum(a.v * w.v) AS v FROM a JOIN w ON a.j = w.i GROUP BY a.i, w.j
+SELECT a.i, w.j, sum(a.v * w.v) AS v FROM a JOIN w ON a.j = w.i GROUP BY a.n, a.i, w.j
 """

@@ -91,7 +91,7 @@ def test_matmul_fallback_matches_dense_path(spark, monkeypatch):
     a = linalg.generate_matrix(spark, 6, 4, lambda i, j: i * 4 + j)
     b = linalg.generate_matrix(spark, 4, 3, lambda i, j: i - j).filter("NOT (i = 1 AND j = 2)")
     dense = sorted(rows_of(linalg.matmul_cells(a, b)))
-    monkeypatch.setattr(linalg, "MAX_BROADCAST_CELLS", 1)
+    monkeypatch.setattr(linalg, "MAX_DENSE_CELLS", 1)
     assert sorted(rows_of(linalg.matmul_cells(a, b))) == dense
 
 
@@ -119,3 +119,34 @@ def test_compare_and_transpose(spark):
 def test_embedding_projection_known_cell(spark, sf):
     got = {(r[0], r[1]): r[2] for r in matrices.embedding_projection(spark, sf).collect()}
     assert len(got) == 4000 and got[(0, 0)] == 572.0
+
+
+def test_far_indices_and_empty_matrices(spark):
+    cells = "i long, j long, v double"
+    a = spark.createDataFrame([(0, 0, 2.0), (3, 3_000_000, 5.0)], cells)
+    far = spark.createDataFrame([(0, 0, 7.0), (3_000_000, 2_999_999, 3.0)], cells)
+    want = [(0, 0, 14.0), (0, 2_999_999, 0.0), (3, 0, 0.0), (3, 2_999_999, 15.0)]
+    assert sorted(rows_of(linalg.matmul_cells(a, far))) == want
+    assert sorted(rows_of(linalg.gram_matrix(a))) == [
+        (0, 0, 4.0), (0, 3_000_000, 0.0), (3_000_000, 0, 0.0), (3_000_000, 3_000_000, 25.0)
+    ]
+    none = spark.createDataFrame([], cells)
+    for product in (linalg.matmul_rows, linalg.matmul_cells):
+        assert rows_of(product(a, none)) == rows_of(product(none, far)) == rows_of(product(none, none)) == []
+    assert rows_of(linalg.gram_matrix(none)) == rows_of(linalg.cells_to_rows(none)) == []
+
+
+def test_infinite_weight_does_not_meet_missing_cells(spark):
+    cells = "i long, j long, v double"
+    a = spark.createDataFrame([(0, 0, 1.0), (1, 1, 1.0)], cells)
+    b = spark.createDataFrame([(0, 0, float("inf")), (1, 0, 2.0)], cells)
+    assert sorted(rows_of(linalg.matmul_cells(a, b))) == [(0, 0, float("inf")), (1, 0, 2.0)]
+
+
+def test_array_projection_needs_no_shuffle(spark):
+    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, None), (4, []), (5, [None, 1.0])]
+    df = spark.createDataFrame(rows, "id long, x array<double>")
+    b = spark.createDataFrame([(0, 0, 10.0), (1, 0, 1.0)], "i long, j long, v double")
+    got = linalg.project_arrays(df, "id", "x", b)
+    assert sorted(rows_of(got)) == [(1, 0, 12.0), (1, 0, 12.0), (2, 0, 30.0), (5, 0, 1.0)]
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
