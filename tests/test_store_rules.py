@@ -77,3 +77,26 @@ def test_order_pricing_golden(spark):
                                    "id long, user_id long, product_id long, quantity int")
     got = {r["id"]: r["total_price"] for r in price_orders(orders, products).collect()}
     assert {k: (str(v) if v is not None else None) for k, v in got.items()} == {1: "94.20", 2: "48.30", 3: None}
+
+
+def test_append_continues_the_serial_and_refuses_what_the_table_holds(spark, tmp_path):
+    # Made-up users for the test.
+    path = str(tmp_path / "users")
+    columns = "sid string, username string, email string, password_hash string"
+
+    def append(rows):
+        batch = jobs.continue_serial(spark.createDataFrame(rows, columns), store.USERS, path, ["username"])
+        return jobs.append_all_or_nothing(store.validate_users(batch, NOW), store.USERS, path)
+
+    first = [("71", "bela", None, "x"), ("70", "anouk", "a@example.org", "x")]
+    assert append(first).failed_rules == {}
+    assert append([("72", "cato", None, "x")]).failed_rules == {}
+    want = [(1, "anouk"), (2, "bela"), (3, "cato")]
+    assert sorted(map(tuple, spark.read.parquet(path).select("id", "username").collect())) == want
+    for _ in range(2):
+        refused = append(first)
+        assert refused.failed_rules == {"unique:sid": 2, "unique:username": 2, "unique:email": 1}
+        assert refused.appended.isEmpty()
+    again = store.validate_users(spark.read.parquet(path), NOW)
+    assert jobs.append_all_or_nothing(again, store.USERS, path).failed_rules["primary_key"] == 3
+    assert spark.read.parquet(path).count() == 3
