@@ -11,6 +11,7 @@ from tessera.session import fresh_dir
 
 HOT_GROUPS = 256
 ROWS_PER_TASK = 1_000_000
+BYTES_PER_TASK = 1 << 26
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -38,6 +39,15 @@ def attach_group_values(rows: DataFrame, groups: DataFrame, key: str, count: str
     return rows.join(hot, key).unionByName(cold_rows.join(groups.filter(~is_hot), key))
 
 
+def read_tasks(places: DataFrame, size: str) -> int:
+    """Number of tasks to read the files that ``places`` points to, of ``size`` bytes each, in shares of 64 MB.
+
+    Spark sees only the small table of places and would otherwise merge its partitions into one.
+    """
+    total = places.agg(F.sum(size)).first()[0] or 0
+    return max(places.sparkSession.sparkContext.defaultParallelism, math.ceil(total / BYTES_PER_TASK))
+
+
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """A 64-bit key of a document; only rows with equal ids and texts share it."""
     return F.xxhash64(id_col, text_col)

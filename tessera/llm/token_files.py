@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.files import open_new, open_to_read
-from tessera.llm.tables import stored
+from tessera.llm.tables import read_tasks, stored
 from tessera.llm.tokens import load_encoder, tokenizer_file
 from tessera.llm.word_coding import decode_words, encode_words
 from tessera.session import fresh_dir
@@ -142,7 +142,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 )
 
     segments = _first_ids(manifest).select("file", "offset", "bytes", "first")
-    return segments.repartition("file", "offset").mapInArrow(read, "id long, start long, ids binary")
+    return segments.repartition(read_tasks(manifest, "bytes"), "file", "offset").mapInArrow(read, "id long, start long, ids binary")
 
 
 def tokenized_documents(docs: DataFrame, tokenizer: str | None = None, folder: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.files import open_new, open_to_read
-from tessera.llm.tables import attach_group_values, stored
+from tessera.llm.tables import attach_group_values, read_tasks, stored
 from tessera.session import fresh_dir
 
 SMALLEST_REVISIT = 100
@@ -145,7 +145,7 @@ def read_records(index: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(records, schema=schema)
 
     places = index.select("file", "offset", "length")
-    ordered = places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    ordered = places.repartitionByRange(read_tasks(places, "length"), "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, RECORD)
 
 
