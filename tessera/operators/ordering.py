@@ -250,6 +250,22 @@ def with_global_running_sum(
     return tagged.withColumn(name, F.sum(v).over(w) + F.col("_off")).drop(_BUCKET, "_off")
 
 
+def with_earlier_max(df: DataFrame, key: str, value: str, name: str = "earlier", **bucket_options) -> DataFrame:
+    """Adds ``name``: the greatest ``value`` among all rows with a smaller ``key`` (an integer; null if there are none).
+
+    Rows with a null ``key`` get null and count for no other row.
+    """
+    known = F.when(F.col(key).isNotNull(), F.col(value))
+    tagged = tag_buckets(df, OrderBy.of(key), **bucket_options)
+    # One row per bucket, so this window runs over a small table.
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    tops = tagged.groupBy(_BUCKET).agg(F.max(known).alias("_t")).select(_BUCKET, F.max("_t").over(before).alias("_before"))
+    smaller = Window.partitionBy(_BUCKET).orderBy(F.col(key).asc_nulls_last()).rangeBetween(Window.unboundedPreceding, -1)
+    joined = tagged.join(F.broadcast(tops), _BUCKET)
+    found = F.when(F.col(key).isNotNull(), F.greatest(F.max(known).over(smaller), F.col("_before")))
+    return joined.withColumn(name, found).drop(_BUCKET, "_before")
+
+
 def with_running_sum(
     df: DataFrame,
     order: OrderBy,

@@ -203,3 +203,19 @@ c AS (
   FROM k)
 SELECT transport, cause, count(*) AS n_calls FROM c WHERE cause IS NOT NULL GROUP BY transport, cause
 """
+
+
+def rest_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON body the REST service returns per greeting and multiplication: call_id, method, reply.
+
+    The reply is null for a multiplication that cannot be answered or whose result JSON cannot express.
+    """
+    calls = _calls(spark, data_dir).filter(F.col("transport") == "rest")
+    greetings = answer_greetings(calls.filter(F.col("method") == "SayHello"))
+    products = answer_multiplications(calls.filter(F.col("method") == "Multiply"))
+    finite = F.abs("result") < float("inf")
+    return greetings.select("call_id", F.lit("SayHello").alias("method"), F.to_json(F.struct("message")).alias("reply")).unionByName(
+        products.select(
+            "call_id", F.lit("Multiply").alias("method"), F.when(finite, F.to_json(F.struct("xin", "yin", "result"))).alias("reply")
+        )
+    )

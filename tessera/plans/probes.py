@@ -239,3 +239,27 @@ SELECT t.run_id, t.first_target, a.avg_ms AS first_avg_ms, t.second_target, b.av
 FROM t LEFT JOIN m a ON a.run_id = t.run_id AND a.instance = t.first_target
        LEFT JOIN m b ON b.run_id = t.run_id AND b.instance = t.second_target
 """
+
+
+TIME_LIMIT_MICROS = 3_000_000
+
+
+def instance_availability(spark: SparkSession, data_dir: str, limit_micros: int = TIME_LIMIT_MICROS) -> DataFrame:
+    """Share of probes each instance answered within the client's time limit, per day of sending.
+
+    Latency summaries leave failed probes out, so an instance that often fails can look fast there.
+    """
+    micros = micros_between(F.col("sent_at"), F.col("received_at"))
+    failed = (micros.isNull() | (micros > limit_micros)).cast("long")
+    days = probes(spark, data_dir).groupBy("instance", F.to_date("sent_at").alias("day"))
+    counts = days.agg(F.count(F.lit(1)).alias("n_probes"), F.sum(failed).alias("n_failed"))
+    return counts.withColumn("availability", (F.col("n_probes") - F.col("n_failed")) / F.col("n_probes"))
+
+
+INSTANCE_AVAILABILITY_SQL = f"""
+WITH {_PROBES},
+d AS (SELECT instance, CAST(sent_at AS DATE) AS day, count(*) AS n_probes,
+             count(*) FILTER (WHERE received_at IS NULL OR received_at > sent_at + INTERVAL 3 SECOND) AS n_failed
+      FROM p GROUP BY ALL)
+SELECT instance, day, n_probes, n_failed, (n_probes - n_failed) / n_probes AS availability FROM d
+"""
