@@ -11,7 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import attach_group_values, row_key, stored
+from tessera.llm.tables import attach_group_values, row_key
+from tessera.session import stored
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 HEAD = 32

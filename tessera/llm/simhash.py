@@ -10,8 +10,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
-from tessera.llm.tables import attach_group_values, row_key, stored
+from tessera.llm.tables import attach_group_values, row_key
+from tessera.operators.components import connected_components
+from tessera.session import stored
 
 SEED = 42
 CHUNK = 1 << 16

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import attach_group_values, stored
+from tessera.llm.tables import attach_group_values
+from tessera.session import stored
 
 # Forms of address that tell a person's gender, and neutral ones.
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин"

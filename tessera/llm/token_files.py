@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.files import open_new, open_to_read
-from tessera.llm.tables import read_tasks, stored
+from tessera.llm.tables import read_tasks
 from tessera.llm.tokens import load_encoder, tokenizer_file
 from tessera.llm.word_coding import decode_words, encode_words
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, stored
 
 MAGIC = 0x31424938534B4F54
 BLOCK_IDS = 1 << 16

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.files import open_new, open_to_read
-from tessera.llm.tables import attach_group_values, read_tasks, stored
-from tessera.session import fresh_dir
+from tessera.llm.tables import attach_group_values, read_tasks
+from tessera.session import fresh_dir, stored
 
 SMALLEST_REVISIT = 100
 MAX_GAP = 1 << 16

@@ -5,7 +5,6 @@ from collections import defaultdict
 import xxhash
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
 from tessera.llm.exact_dedup import document_copies, exact_duplicates
 from tessera.llm.simhash import close_fingerprints, document_families, near_duplicates
 from tessera.llm.tables import keep_rows, read_documents
@@ -98,11 +97,3 @@ def test_close_fingerprints_match_brute_force(spark):
         expected = {frozenset((a, b)) for (a,) in signed for (b,) in signed if a != b and ((a ^ b) & (2**64 - 1)).bit_count() <= bits}
         got = {frozenset(r) for r in close_fingerprints(spark.createDataFrame(signed, "fingerprint long"), bits).collect()}
         assert got == expected
-
-
-def test_components_of_paths_and_stars(spark):
-    path = [(k, k + 1) for k in range(200)]
-    star = [(1000, 1000 + k) for k in range(1, 300)]
-    out = connected_components(spark.createDataFrame([*path, *star, (5000, 5000)], "a long, b long"))
-    sizes = [r["count"] for r in out.groupBy("root").count().orderBy("count").collect()]
-    assert sizes == [201, 300] and out.select(F.countDistinct("node")).first()[0] == 501
