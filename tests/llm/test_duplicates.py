@@ -3,7 +3,6 @@ import re
 from collections import defaultdict
 
 import xxhash
-from pyspark.sql import functions as F
 
 from tessera.llm.exact_dedup import document_copies, exact_duplicates
 from tessera.llm.simhash import close_fingerprints, document_families, near_duplicates
