@@ -1,6 +1,7 @@
 import struct
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -21,10 +22,15 @@ ENCODERS = {name: Encoder(tokenizer_file(name)) for name in FILES}
 ODD_TEXTS = [" a", "a ", "a  b\n\n c\t\td", "\n", "it's  'S <|endoftext|> x", "a\x1cb \x1f c", "é ́x", "ΑΣ Σ. 漢字 １２", "\xa0a b\x85c"]
 
 
-def _expected(name, text):
+@lru_cache
+def _tokenizer(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return tokenizer
+
+
+def _expected(name, text):
+    return _tokenizer(name).encode(text, add_special_tokens=False).ids
 
 
 def _ids(data):
