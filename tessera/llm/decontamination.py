@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -77,10 +78,28 @@ def window_hashes(words: list[str], values: list[str]) -> np.ndarray:
     return hashes
 
 
+def _shifts(places: dict[int, list[int]], hashes: list[int], reach: int) -> dict[int, int]:
+    """How far each window of an item lies from its place in a text, for the windows found there.
+
+    ``places`` has the item's windows, ``hashes`` the text's. Of several places the one nearest to the
+    distance most windows agree on counts, so that all belong to one copy; its other stretches may be
+    moved by inserted or deleted words. Places ``reach`` words off or more belong to another copy.
+    """
+    pairs = [(i, at - i) for at, h in enumerate(hashes) for i in places.get(h, ())]
+    if not pairs:
+        return {}
+    main = Counter(shift for _, shift in pairs).most_common(1)[0][0]
+    nearest: dict[int, int] = {}
+    for i, shift in pairs:
+        if abs(shift - main) < min(reach, abs(nearest.get(i, main + reach) - main)):
+            nearest[i] = shift
+    return nearest
+
+
 def slot_consistency(text: str, item: str) -> tuple[int, int]:
     """``(slots, consistent)`` of ``item`` as found in ``text``.
 
-    The passages are aligned at the distance most windows agree on. An item value is consistent if
+    Each slot is looked up where the matching windows around it lie. An item value is consistent if
     the text puts one and the same value in all of its places, as a re-parameterised copy does.
     """
     words, values = template(text)
@@ -88,16 +107,21 @@ def slot_consistency(text: str, item: str) -> tuple[int, int]:
     places = defaultdict(list)
     for at, h in enumerate(window_hashes(item_words, item_values).tolist()):
         places[h].append(at)
-    shifts = Counter(at - i for at, h in enumerate(window_hashes(words, values).tolist()) for i in places.get(h, ()))
+    shifts = _shifts(places, window_hashes(words, values).tolist(), len(item_words))
     if not shifts or not item_values:
         return len(item_values), 0
-    shift = shifts.most_common(1)[0][0]
     at_word = dict(zip((n for n, w in enumerate(words) if w in PLACEHOLDERS), values))
     own = dict(zip((n for n, w in enumerate(item_words) if w in PLACEHOLDERS), item_values))
+    starts = sorted(shifts)
     found = defaultdict(Counter)
     for n, value in own.items():
-        if words[n + shift : n + shift + 1] == [item_words[n]] and n + shift >= 0:
-            found[item_words[n], value][at_word[n + shift]] += 1
+        # The last window that starts at or before the slot holds it if any does; else its neighbours tell the distance.
+        after = bisect_right(starts, n)
+        for start in starts[max(after - 1, 0) : after + 1]:
+            place = n + shifts[start]
+            if place >= 0 and words[place : place + 1] == [item_words[n]]:
+                found[item_words[n], value][at_word[place]] += 1
+                break
     return len(own), sum(c.most_common(1)[0][1] for c in found.values())
 
 
