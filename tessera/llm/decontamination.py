@@ -10,6 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ WINDOW = 5
 SIMILARITY = 0.8
 NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
 PLACEHOLDERS = (NUMBER, NAME, UNIT)
+# How an item's words were read: names as slots, names as plain words, or both alike for want of names.
+AS_SLOTS, AS_WORDS, ALIKE = range(3)
 # Units of measure and currency that may follow a number.
 UNITS = (
     "mm|cm|dm|m|km|inch|inches|ft|feet|yards?|miles?|mg|g|kg|lbs?|oz|ml|cl|l|lit(?:er|re)s?|"
@@ -27,16 +30,20 @@ UNITS = (
 )
 # A number with an optional unit, or capitalised words that do not open a sentence.
 SLOTS = re.compile(
-    rf"(\d+(?:[.,:/]\d+)*)(?: ?((?:{UNITS})\b|[%$€£°]))?"
+    rf"(\d+(?:[.,:/]\d+)*)(?: ?((?i:{UNITS})\b|[%$€£°]))?"
     r"|[A-ZÀ-ÖØ-Þ](?<=[^\s.!?:;|] .)[^\W\d_]+(?: [A-ZÀ-ÖØ-Þ][^\W\d_]+)*"
 )
 PUNCTUATION = re.compile(r"[^\w\s\x01-\x03]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def template(text: str | None) -> tuple[list[str], list[str]]:
-    """``(words, values)``: lower-cased words with typed placeholders, and what each placeholder replaced."""
+def template(text: str | None, names: bool = True) -> tuple[list[str], list[str]]:
+    """``(words, values)``: lower-cased words with typed placeholders, and what each placeholder replaced.
+
+    Without ``names``, names are words like others, and the template does not depend on capitals.
+    """
     values: list[str] = []
+    text = " ".join((text or "").split())
 
     def slot(match: re.Match) -> str:
         if match[1] is None:
@@ -48,18 +55,26 @@ def template(text: str | None) -> tuple[list[str], list[str]]:
         values.append(match[2])
         return f" {NUMBER} {UNIT} "
 
-    return PUNCTUATION.sub("", SLOTS.sub(slot, text or "")).lower().split(), values
+    return PUNCTUATION.sub("", SLOTS.sub(slot, text if names else text.lower())).lower().split(), values
 
 
-def _runs(words: list[str], width: int) -> np.ndarray:
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    total = np.zeros(len(words) - width + 1, np.uint64)
-    for k in range(width):
-        total = (total ^ hashes[k : len(words) - width + 1 + k]) * MIX
+def _word_hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def _mix(columns: list[np.ndarray]) -> np.ndarray:
+    total = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        total = (total ^ column) * MIX
         total ^= total >> np.uint64(29)
     return total
 
 
+def _runs(words: list[str], width: int) -> np.ndarray:
+    hashes = _word_hashes(words)
+    return _mix([hashes[k : len(words) - width + 1 + k] for k in range(width)])
+
+
 def window_hashes(words: list[str], values: list[str]) -> np.ndarray:
     """One 64-bit hash per run of five template words; a shorter text is one run, one without words has none.
 
@@ -78,14 +93,52 @@ def window_hashes(words: list[str], values: list[str]) -> np.ndarray:
     return hashes
 
 
-def _shifts(places: dict[int, list[int]], hashes: list[int], reach: int) -> dict[int, int]:
+def opening_hashes(words: list[str], values: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """``(places, hashes)`` of the runs that a passage would have if it opened with a word taken for a name.
+
+    After other words, as in "1) What is", a capital does not tell the first word of a quoted
+    passage from a name. Each word of a name is therefore also read as such a first word.
+    """
+    starts, first = [], []
+    for at, value in zip((n for n, w in enumerate(words) if w in PLACEHOLDERS), values):
+        if words[at] == NAME:
+            opening = value.lower().split()
+            starts += [at - 1] * (len(opening) - 1) + [at]
+            first += opening
+    places = np.array(starts, np.int64)
+    fits = places + WINDOW <= len(words)
+    if not fits.any():
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    places, hashes = places[fits], _word_hashes(words)
+    return places, _mix([_word_hashes(first)[fits], *(hashes[places + k] for k in range(1, WINDOW))])
+
+
+def item_windows(text: str | None) -> list[tuple[int, np.ndarray]]:
+    """``(reading, distinct window hashes)`` for each way to read a benchmark item."""
+    words, values = template(text)
+    windows = np.unique(window_hashes(words, values))
+    if NAME not in words:
+        return [(ALIKE, windows)]
+    return [(AS_SLOTS, windows), (AS_WORDS, np.unique(window_hashes(*template(text, names=False))))]
+
+
+def document_windows(text: str | None) -> np.ndarray:
+    """The window hashes of a document in every reading, so that items are found whatever stands before them."""
+    words, values = template(text)
+    windows = window_hashes(words, values)
+    if NAME not in words:
+        return windows
+    return np.concatenate([windows, opening_hashes(words, values)[1], window_hashes(*template(text, names=False))])
+
+
+def _shifts(places: dict[int, list[int]], found: list[tuple[int, int]], reach: int) -> dict[int, int]:
     """How far each window of an item lies from its place in a text, for the windows found there.
 
-    ``places`` has the item's windows, ``hashes`` the text's. Of several places the one nearest to the
-    distance most windows agree on counts, so that all belong to one copy; its other stretches may be
-    moved by inserted or deleted words. Places ``reach`` words off or more belong to another copy.
+    ``places`` has the item's windows, ``found`` the text's places and windows. Of several places the one
+    nearest to the distance most windows agree on counts, so that all belong to one copy; its other stretches
+    may be moved by inserted or deleted words. Places ``reach`` words off or more belong to another copy.
     """
-    pairs = [(i, at - i) for at, h in enumerate(hashes) for i in places.get(h, ())]
+    pairs = [(i, at - i) for at, h in found for i in places.get(h, ())]
     if not pairs:
         return {}
     main = Counter(shift for _, shift in pairs).most_common(1)[0][0]
@@ -96,18 +149,26 @@ def _shifts(places: dict[int, list[int]], hashes: list[int], reach: int) -> dict
     return nearest
 
 
-def slot_consistency(text: str, item: str) -> tuple[int, int]:
+def _agreeing(values: Counter) -> int:
+    """How many of the values are the most frequent one; a name may have run into capitalised words beside the passage."""
+    top = max(values, key=lambda v: (values[v], -len(v)))
+    return sum(n for value, n in values.items() if f" {top} " in f" {value} ")
+
+
+def slot_consistency(text: str, item: str, names: bool = True) -> tuple[int, int]:
     """``(slots, consistent)`` of ``item`` as found in ``text``.
 
     Each slot is looked up where the matching windows around it lie. An item value is consistent if
     the text puts one and the same value in all of its places, as a re-parameterised copy does.
+    Without ``names``, only numbers and units are slots.
     """
-    words, values = template(text)
-    item_words, item_values = template(item)
+    words, values = template(text, names)
+    item_words, item_values = template(item, names)
     places = defaultdict(list)
     for at, h in enumerate(window_hashes(item_words, item_values).tolist()):
         places[h].append(at)
-    shifts = _shifts(places, window_hashes(words, values).tolist(), len(item_words))
+    openings = zip(*(part.tolist() for part in opening_hashes(words, values)))
+    shifts = _shifts(places, [*enumerate(window_hashes(words, values).tolist()), *openings], len(item_words))
     if not shifts or not item_values:
         return len(item_values), 0
     at_word = dict(zip((n for n, w in enumerate(words) if w in PLACEHOLDERS), values))
@@ -122,20 +183,46 @@ def slot_consistency(text: str, item: str) -> tuple[int, int]:
             if place >= 0 and words[place : place + 1] == [item_words[n]]:
                 found[item_words[n], value][at_word[place]] += 1
                 break
-    return len(own), sum(c.most_common(1)[0][1] for c in found.values())
+    return len(own), sum(map(_agreeing, found.values()))
 
 
-def _template_windows(rows: DataFrame) -> DataFrame:
-    """``rows`` (id, text_key, text) with the distinct window hashes of each text in place of the text."""
+def _item_windows(items: DataFrame) -> DataFrame:
+    """``(item, reading, n_windows, window)``: one row per distinct window of each reading of ``items``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [np.unique(window_hashes(*template(t.as_py()))).view(np.int64) for t in batch.column("text")]
+            for at, text in enumerate(batch.column("text")):
+                for reading, windows in item_windows(text.as_py()):
+                    row = batch.slice(at, 1)
+                    lists = pa.array([windows.view(np.int64)], pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays(
+                        [row.column(0), row.column(1), pa.array([reading], pa.int32()), lists],
+                        names=["id", "text_key", "reading", "windows"],
+                    )
+
+    rows = items.mapInArrow(scan, "id long, text_key long, reading int, windows array<long>")
+    return rows.select(F.struct("id", "text_key").alias("item"), "reading", F.size("windows").alias("n_windows"), F.explode("windows").alias("window"))
+
+
+def _document_windows(rows: DataFrame, wanted: Broadcast | None) -> DataFrame:
+    """``(id, text_key, window)``: the distinct windows of each text, only those in the sorted array ``wanted`` if given."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = []
+            for text in batch.column("text"):
+                windows = document_windows(text.as_py()).view(np.int64)
+                if wanted is not None:
+                    known = wanted.value
+                    left, right = (np.searchsorted(known, windows, side) for side in ("left", "right"))
+                    windows = windows[left < right]
+                hashes.append(np.unique(windows))
             sizes = np.cumsum([0] + [len(h) for h in hashes]).astype(np.int32)
-            windows = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate([np.empty(0, np.int64), *hashes])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), windows], names=["id", "text_key", "windows"])
+            lists = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate([np.empty(0, np.int64), *hashes])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], names=["id", "text_key", "windows"])
 
-    return rows.mapInArrow(scan, "id long, text_key long, windows array<long>")
+    found = rows.mapInArrow(scan, "id long, text_key long, windows array<long>")
+    return found.select("id", "text_key", F.explode("windows").alias("window"))
 
 
 def _keyed(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -149,27 +236,44 @@ def contaminated(
     """``(id, text_key, item_id, similarity, slots, consistent_slots)`` for each document holding a benchmark item.
 
     A document holds an item if it has at least 80% of the item's distinct template windows and at
-    least 80% of the item's numbers, names and units are replaced consistently. ``text_key`` is the
+    least 80% of the item's numbers, names and units are replaced consistently. Names may also count as
+    plain words, which finds copies in other letter case. ``text_key`` is the
     XXH64 of the text, which tells documents with equal ids apart. Items without words match
     nothing; null ids are kept as null.
     """
     items = stored(_keyed(benchmark, item_col, text_col).distinct(), "benchmark-items")
-    known = _template_windows(items).withColumn("n_windows", F.size("windows"))
-    known = stored(known.select(F.struct("id", "text_key").alias("item"), "n_windows", F.explode("windows").alias("window")), "benchmark-windows")
-    windows = _template_windows(_keyed(docs, id_col, text_col)).select("id", "text_key", F.explode("windows").alias("window"))
-    hits = windows.join(F.broadcast(known) if small_enough(known) else known, "window")
-    shared = hits.groupBy("id", "text_key", "item").agg(
+    known = stored(_item_windows(items), "benchmark-windows")
+    few = small_enough(known)
+    wanted = None
+    if few:
+        wanted = docs.sparkSession.sparkContext.broadcast(np.unique(known.select("window").toArrow().column("window").to_numpy()))
+    windows = _document_windows(_keyed(docs, id_col, text_col), wanted)
+    hits = windows.join(F.broadcast(known) if few else known, "window")
+    shared = hits.groupBy("id", "text_key", "item", "reading").agg(
         F.countDistinct("window").alias("shared"), F.first("n_windows").alias("n_windows")
     )
     similar = shared.withColumn("similarity", F.col("shared") / F.col("n_windows")).filter(F.col("similarity") >= SIMILARITY)
-    pairs = stored(similar.select("id", "text_key", "item", "similarity"), "benchmark-pairs")
+    pairs = similar.groupBy("id", "text_key", "item").agg(
+        F.max(F.when(F.col("reading") != AS_WORDS, F.col("similarity"))).alias("as_slots"),
+        F.max(F.when(F.col("reading") != AS_SLOTS, F.col("similarity"))).alias("as_words"),
+    )
+    pairs = stored(pairs, "benchmark-pairs")
+
+    def best(text: str, item: str, as_slots: float | None, as_words: float | None) -> tuple[float, int, int]:
+        """Similarity and slots in the first reading whose slots are consistent, else in the last one similar."""
+        for similarity, names in ((as_slots, True), (as_words, False)):
+            if similarity is not None:
+                result = (similarity, *slot_consistency(text, item, names))
+                if result[2] >= SIMILARITY * result[1]:
+                    break
+        return result
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [slot_consistency(a.as_py(), b.as_py()) for a, b in zip(batch.column("text"), batch.column("item_text"))]
-            slots, consistent = (pa.array([c[n] for c in counts], pa.int64()) for n in (0, 1))
+            results = [best(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("text", "item_text", "as_slots", "as_words")))]
+            similarity, slots, consistent = (pa.array([r[n] for r in results], t) for n, t in enumerate((pa.float64(), pa.int64(), pa.int64())))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], slots, consistent],
+                [*batch.columns[:3], similarity, slots, consistent],
                 names=["id", "text_key", "item_id", "similarity", "slots", "consistent_slots"],
             )
 
@@ -178,7 +282,7 @@ def contaminated(
     texts = texts.groupBy("text_key").agg(F.first("text").alias("text"))
     item_texts = items.select(F.struct("id", "text_key").alias("item"), F.col("text").alias("item_text"))
     both = pairs.join(texts, "text_key").join(item_texts, pairs["item"].eqNullSafe(item_texts["item"]))
-    checked = both.select("id", "text_key", pairs["item"]["id"].alias("item_id"), "similarity", "text", "item_text").mapInArrow(
+    checked = both.select("id", "text_key", pairs["item"]["id"].alias("item_id"), "as_slots", "as_words", "text", "item_text").mapInArrow(
         check, "id long, text_key long, item_id long, similarity double, slots long, consistent_slots long"
     )
     return checked.filter(F.col("consistent_slots") >= SIMILARITY * F.col("slots"))

@@ -1,6 +1,6 @@
 import pytest
 
-from tessera.llm.decontamination import SIMILARITY, slot_consistency
+from tessera.llm.decontamination import SIMILARITY, contaminated, slot_consistency
 
 # A made-up exercise with six numbers, one of them with a unit.
 EXERCISE = (
@@ -33,3 +33,38 @@ def test_slots_of_two_copies_are_not_mixed():
     mixed = "take 3 red apples and 4 green pears then add 5 ripe plums to the 6 old bowls"
     slots, consistent = slot_consistency(mixed, item)
     assert consistent < SIMILARITY * slots
+
+
+# Made-up benchmark items and documents that quote them.
+ITEMS = [
+    (1, "What is the capital of France?"),
+    (2, "Does Alice have more than 5 km to walk?"),
+    (3, "On the way to school Peter Brown met Mary and gave her 3 pens for 20 cents before the bell rang at 8 in the morning"),
+]
+COPIES = [
+    (1, "1) What is the capital of France?"),
+    (1, "- What is the capital of France? Paris"),
+    (1, "Somebody asked What is the capital of Spain and left"),
+    (1, "WHAT IS THE CAPITAL OF FRANCE?"),
+    (1, "Quiz night: What Is The Capital Of France?"),
+    (2, "* Does Alice have more than 5 km to walk?"),
+    (2, "2) Does Maria have more than 7 km to walk?"),
+    (2, "then: DOES ALICE HAVE MORE THAN 9 KM TO WALK?"),
+    (3, ITEMS[2][1].upper()),
+    (3, ITEMS[2][1].title()),
+    (3, ITEMS[2][1].replace(" ", "\n")),
+    (3, ITEMS[2][1].replace("Peter Brown", "Anna\nBerg").replace("20 cents", "30\r\n cents")),
+]
+OTHERS = ["Paris is the capital of France.", "What is the price of bread?", "WHAT IS THE COLOUR OF THE SKY?", "", None]
+
+
+def test_copies_are_found_in_any_context_case_and_wrapping(spark):
+    texts = [text for _, text in COPIES] + OTHERS
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame(ITEMS, "item_id long, text string")).collect()
+    assert sorted((r["id"], r["item_id"]) for r in found) == [(n, item) for n, (item, _) in enumerate(COPIES)]
+
+
+def test_a_name_beside_capitalised_words_is_still_the_same():
+    item = "yesterday Alice ate as many plums as her brother did and her brother thanked Alice"
+    assert slot_consistency(f"{item} Then they left", item) == (2, 2)
