@@ -8,6 +8,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
@@ -45,8 +46,17 @@ def _word_cutter(path: str) -> Callable[[str], list[str]] | None:
 
 
 def _lower_words(text: str) -> list[str]:
-    """Words in lower case, so that capitals share a cache entry. Only sigma's lower case depends on its place."""
-    return (text if "Σ" in text else text.lower()).split()
+    """Words in lower case where that keeps their ids, so that capitals share a cache entry.
+
+    Tokenizers compose letters and marks before they lower-case them. A capital and a mark that
+    compose only in lower case must stay as they are, and sigma's lower case depends on its place.
+    """
+    if "Σ" in text:
+        return text.split()
+    lower = text.lower()
+    if lower.isascii() or is_normalized("NFC", lower):
+        return lower.split()
+    return [low if is_normalized("NFC", low := word.lower()) else word for word in text.split()]
 
 
 def _slices(text: str) -> Iterator[str]:

@@ -46,6 +46,13 @@ def test_encoder_equals_the_library(name):
     assert _ids(ENCODERS[name].encode(long_text)) == _expected(name, long_text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_capitals_with_marks_that_compose_only_in_lower_case(name):
+    for letter in ("J\u030c", "H\u0331", "T\u0308", "W\u030a", "Y\u030a", "\u03aa\u0301", "A\u030a", "I\u0307"):
+        for text in (f"{letter}ok", f"An {letter} {letter.lower()}, OK", f"{letter}{letter}."):
+            assert _ids(ENCODERS[name].encode(text)) == _expected(name, text), ascii(text)
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.text(alphabet=st.sampled_from("aAbé1 .'s\n\t\r\x0b\x1d\xa0́漢<|>"), max_size=40))
 def test_encoder_equals_the_library_on_generated_texts(text):
