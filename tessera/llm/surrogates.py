@@ -27,7 +27,15 @@ ALPHABETS = {
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
-PHONE = r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?|(?<![\d+])\(?\d{3}\))(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+# International numbers of 8 to 15 digits, eleven after +1; then national ones in the groups that are usual for
+# them, which dates, versions and amounts do not have.
+PHONE = "|".join((
+    r"\+1(?:[ ().-]{0,2}\d){10}(?!\d)",
+    r"\+\d(?:[ ().-]{0,2}\d){7,14}(?!\d)",
+    r"(?<![\d+])\(?(?:\d{3}|0\d{1,4})\)(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    r"(?<![\d+])(?<!\d[./-])(?:(?:1[ .-])?[2-9]\d{2}[ .-][2-9]\d{2}[ .-]\d{4}|0[1-9]\d{0,3}[ .-]\d{3,4}[ .-]\d{3,4}"
+    r"|0[1-9]\d{1,3}[ /-]\d{5,8}|0[1-9]\d \d{3} \d{2} \d{2}|0[1-9](?<gap>[ .-])\d{2}(?:\k<gap>\d{2}){3})(?![./-]?\d)",
+))
 CARD = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d.]*\d)"
 SECRET = r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,128}(?![\p{L}\p{N}])"
 PERSON = (
@@ -91,7 +99,7 @@ def _letters(seed: Column, text: Column) -> Column:
 def _surrogate(kind: Column, identity: Column, attempt: Column, secret: str) -> Column:
     """The surrogate identity for an entity; another ``attempt`` gives another one.
 
-    Phones keep their country code, cards their check sum, mail addresses their last domain label and
+    Phones keep their country code and a leading zero, cards their check sum, mail addresses their last domain label and
     hexadecimal secrets their digits. Later attempts lengthen names and mail addresses, whose numbers
     of possible surrogates are otherwise bounded by the length.
     """
@@ -101,7 +109,8 @@ def _surrogate(kind: Column, identity: Column, attempt: Column, secret: str) ->
     mail = F.concat(_letters(seed, F.concat(more, F.substr(identity, F.lit(1), F.char_length(identity) - F.char_length(domain_end)))), domain_end)
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda at: (_number(seed, at) % 254 + 1).cast("string")), ".")
     local = F.substring_index(identity, "|", -1)
-    phone = F.concat(F.substring_index(identity, "|", 1), F.lit("|"), _letters(seed, local))
+    trunk = F.regexp_extract(local, "^0", 0)
+    phone = F.concat(F.substring_index(identity, "|", 1), F.lit("|"), trunk, _letters(seed, F.substr(local, F.char_length(trunk) + 1)))
     card = _letters(seed, F.substr(identity, F.lit(1), F.char_length(identity) - 1))
     check = F.pmod(_luhn(identity) - _luhn(F.concat(card, F.lit("0"))), F.lit(10))
     hexadecimal = F.substr(F.repeat(F.sha2(seed.cast("string"), 256), 2), F.lit(1), F.char_length(identity))
