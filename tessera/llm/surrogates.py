@@ -38,9 +38,11 @@ PHONE = "|".join((
 ))
 CARD = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d.]*\d)"
 SECRET = r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,128}(?![\p{L}\p{N}])"
-PERSON = (
-    rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES}|{NEUTRAL_TITLES})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?"
-)
+# A capitalised word, without a possessive ending.
+NAME = r"\p{Lu}(?:\p{L}|-(?=\p{L})|'(?!s(?!\p{L}))(?=\p{L}))++"
+TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES}|{NEUTRAL_TITLES})(?!\p{{L}})"
+# All names and initials after the last of a person's forms of address; the last one is a name.
+PERSON = rf"(?<!\p{{L}}){TITLE}\.?(?: (?:\p{{Lu}}\.? )*(?!{TITLE}){NAME})+"
 ENTITY = "|".join((EMAIL, ADDRESS, SECRET, PHONE, CARD, PERSON))
 ROUNDS = 60
 
@@ -173,6 +175,29 @@ def _rewrite(kind: Column, mention: Column, surrogate: Column, secret: str) -> C
     )
 
 
+def _names(kind: Column, mention: Column, new: Column) -> Column:
+    """Each name in the mention of a person, in lower case, with the name that takes its place."""
+    old, words = F.split(mention, " "), F.split(new, " ")
+    surname = F.struct(F.lower(F.element_at(old, -1)).alias("old"), F.element_at(words, -1).alias("new"))
+    given = F.transform(
+        F.slice(old, F.lit(2), F.greatest(F.size(old) - 2, F.lit(0))),
+        lambda w: F.struct(F.lower(w).alias("old"), F.get(words, F.lit(1)).alias("new")),
+    )
+    return F.when(kind == "person", F.concat(F.array(surname), given))
+
+
+def _without_names(gap: Column, names: Column) -> Column:
+    """``(text, replaced)``: the text between mentions with the ``names`` (old, new) found in it replaced."""
+
+    def piece(part: Column) -> Column:
+        word = F.regexp_extract(part, rf"^{NAME}", 0)
+        new = F.get(names["new"], (F.array_position(names["old"], F.lower(word)) - 1).cast("int"))
+        text = F.concat(_cased(word, F.lower(new)), F.substr(part, F.char_length(word) + 1))
+        return F.struct(F.coalesce(text, part).alias("text"), new.isNotNull().cast("int").alias("replaced"))
+
+    return F.transform(F.split(gap, r"(?<![\p{L}'-])(?=\p{Lu})", -1), piece)
+
+
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """``entities`` (kind, identity, mentions) with a ``surrogate`` that no other entity of the corpus has or is.
 
@@ -201,9 +226,9 @@ def replace_personal_data(docs: DataFrame, secret: str, text_col: str = "text")
     """``docs`` with personal data in ``text_col`` replaced, and ``replaced``: the number of mentions in it.
 
     Mail and network addresses, phone and card numbers, long hexadecimal secrets and names after a
-    form of address are found. Equal entities get equal surrogates in all documents, different ones
-    different surrogates; ``secret`` is the key. A null text stays null. A column named ``replaced``
-    is overwritten.
+    form of address are found, and those names wherever else they stand in the same text. Equal
+    entities get equal surrogates in all documents, different ones different surrogates; ``secret``
+    is the key. A null text stays null. A column named ``replaced`` is overwritten.
     """
     docs = docs.drop("replaced")
     text = F.col(text_col)
@@ -220,16 +245,21 @@ def replace_personal_data(docs: DataFrame, secret: str, text_col: str = "text")
     entities = mention.groupBy("kind", "identity").agg(F.count(F.lit(1)).alias("mentions"))
     surrogates = assign_surrogates(entities, secret).select(F.xxhash64("kind", "identity").alias("entity"), "surrogate", "mentions")
     named = attach_group_values(mention, stored(surrogates, "entity-surrogates"), "entity", "mentions")
-    rewritten = F.struct("at", _rewrite(F.col("kind"), F.col("mention"), F.col("surrogate"), secret).alias("new"))
+    named = named.withColumn("new", _rewrite(F.col("kind"), F.col("mention"), F.col("surrogate"), secret))
+    rewritten = F.struct("at", "new", _names(F.col("kind"), F.col("mention"), F.col("new")).alias("names"))
     replacements = stored(
         named.groupBy("_text").agg(F.first("copies").alias("copies"), F.array_sort(F.collect_list(rewritten)).alias("news")),
         "replacements",
     )
-    gaps = F.split(text, ENTITY, -1)
-    pairs = F.transform(gaps, lambda gap, at: F.concat(gap, F.coalesce(F.get("news.new", at), F.lit(""))))
-    whole = F.array_join(pairs, "")
+    names = F.array_distinct(F.flatten(F.filter("news.names", lambda n: n.isNotNull())))
     changed = attach_group_values(docs.filter(found).withColumn("_text", key), replacements, "_text", "copies")
-    changed = changed.withColumn(text_col, whole).withColumn("replaced", F.size("news"))
+    changed = changed.withColumn("_names", names).withColumn("_gaps", F.split(text, ENTITY, -1))
+    plain = F.transform("_gaps", lambda gap: F.array(F.struct(gap.alias("text"), F.lit(0).alias("replaced"))))
+    bare = F.transform("_gaps", lambda gap: _without_names(gap, F.col("_names")))
+    changed = changed.withColumn("_parts", F.when(F.size("_names") > 0, bare).otherwise(plain))
+    whole = F.transform("_parts", lambda part, at: F.concat(F.array_join(part["text"], ""), F.coalesce(F.get("news.new", at), F.lit(""))))
+    again = F.aggregate(F.flatten("_parts"), F.lit(0), lambda total, part: total + part["replaced"])
+    changed = changed.withColumn(text_col, F.array_join(whole, "")).withColumn("replaced", F.size("news") + again)
     rest = docs.filter(~found).withColumn("replaced", F.lit(0))
     return changed.select(*docs.columns, "replaced").unionByName(rest)
 

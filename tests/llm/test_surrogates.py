@@ -29,3 +29,22 @@ def test_phone_numbers_in_common_formats(spark):
 def test_other_digits_stay(spark):
     texts = [f"See {digits} for more" for digits in OTHER_DIGITS]
     assert _replaced(spark, texts) == [(text, 0) for text in texts]
+
+
+def test_all_names_of_a_person_are_replaced_wherever_they_stand(spark):
+    # Made-up people.
+    texts = [
+        "Dr. Anna Berg called. Berg said that Anna's car and BERG's house are Bergen blue.",
+        "Mr John Paul Smith left. Later Smith came back.",
+        "Prof. J. Miller-Stone met Mrs O'Brien; O'Brien thanked Miller-Stone.",
+        "Prof. Dr. Anna Berg spoke.",
+    ]
+    (first, n), (second, m), (third, k), (fourth, _) = _replaced(spark, texts)
+    match = re.fullmatch(r"Dr\. (\w+) (\w+) called\. (\w+) said that (\w+)'s car and (\w+)'s house are Bergen blue\.", first)
+    given, surname, again, given_again, capitals = match.groups()
+    assert (again, given_again, capitals) == (surname, given, surname.upper()) and surname != "Berg" and n == 4
+    first_given, berg = given, surname
+    given, surname, again = re.fullmatch(r"Mr (\w+) (\w+) left\. Later (\w+) came back\.", second).groups()
+    assert again == surname != "Smith" and m == 2
+    assert not re.search("Miller|Stone|Brien", third) and k == 4
+    assert fourth == f"Prof. Dr. {first_given} {berg} spoke."
