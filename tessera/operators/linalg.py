@@ -101,8 +101,8 @@ def cells_to_rows(m: DataFrame, width: int | None = None) -> DataFrame:
     return sparse_rows(m).mapInArrow(_rows_batches(width), schema)
 
 
-def collect_dense(m: DataFrame, max_cells: int | None = None) -> tuple[np.ndarray, np.ndarray] | None:
-    """``(matrix, columns)`` of a small cell-form matrix: dense from (0, 0) on, and which columns have cells.
+def collect_dense(m: DataFrame, max_cells: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """``(matrix, present, columns)`` of a small cell-form matrix: dense from (0, 0) on, its cells, and columns with cells.
 
     None if rows x columns exceed ``max_cells`` (``MAX_DENSE_CELLS``), which is checked before any
     cell is fetched, or if a value is not finite: a missing cell times infinity would become NaN.
@@ -117,14 +117,27 @@ def collect_dense(m: DataFrame, max_cells: int | None = None) -> tuple[np.ndarra
         return None
     out = np.zeros((rows, width), dtype=np.float64)
     np.add.at(out, (i, j), v)
-    return out, np.unique(j)
+    present = np.zeros(out.shape, dtype=bool)
+    present[i, j] = True
+    return out, present, np.unique(j)
+
+
+def _times(x: np.ndarray, b: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """``x @ b``, in which values of ``x`` that are not finite meet only the ``present`` cells of ``b``."""
+    odd = np.argwhere(~np.isfinite(x))
+    values = x[tuple(odd.T)]
+    x[tuple(odd.T)] = 0.0
+    y = x @ b
+    for (row, k), value in zip(odd, values):
+        y[row, present[k]] += value * b[k, present[k]]
+    return y
 
 
 def _multiply_batches(right):
     def run(batches):
-        b = right.value
+        b, present = right.value
         for batch in _blocks(batches, max(b.shape)):
-            y = densify(batch, b.shape[0]) @ b
+            y = _times(densify(batch, b.shape[0]), b, present)
             offsets = pa.array(np.arange(0, y.size + 1, y.shape[1], dtype=np.int32))
             rows = pa.ListArray.from_arrays(offsets, pa.array(y.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column("i"), rows], names=["i", "row"])
@@ -140,9 +153,9 @@ def _as_cells(i: np.ndarray, columns: np.ndarray, y: np.ndarray) -> pa.RecordBat
 
 def _multiply_to_cells(right):
     def run(batches):
-        b, columns = right.value
+        b, present, columns = right.value
         for batch in _blocks(batches, max(b.shape)):
-            yield _as_cells(batch.column("i").to_numpy(), columns, densify(batch, b.shape[0]) @ b)
+            yield _as_cells(batch.column("i").to_numpy(), columns, _times(densify(batch, b.shape[0]), b, present))
 
     return run
 
@@ -160,10 +173,10 @@ def matmul_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     small = collect_dense(b)
     if small is None:
         return cells_to_rows(matmul_cells(a, b, dense=False), _extent(b)[1]).select("i", "row")
-    matrix, columns = small
+    matrix, present, columns = small
     kept = a if len(columns) else a.limit(0)
     schema = T.StructType([T.StructField("i", T.LongType()), T.StructField("row", T.ArrayType(T.DoubleType()))])
-    return sparse_rows(kept).mapInArrow(_multiply_batches(a.sparkSession.sparkContext.broadcast(matrix)), schema)
+    return sparse_rows(kept).mapInArrow(_multiply_batches(a.sparkSession.sparkContext.broadcast((matrix, present))), schema)
 
 
 def matmul_cells(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
@@ -175,8 +188,8 @@ def matmul_cells(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     """
     small = collect_dense(b) if dense else None
     if small is not None:
-        matrix, columns = small
-        right = a.sparkSession.sparkContext.broadcast((matrix[:, columns], columns))
+        matrix, present, columns = small
+        right = a.sparkSession.sparkContext.broadcast((matrix[:, columns], present[:, columns], columns))
         kept = a if len(columns) else a.limit(0)
         return sparse_rows(kept).mapInArrow(_multiply_to_cells(right), "i long, j long, v double")
     right = b.select(F.col("i").alias("k"), F.col("j").alias("bj"), F.col("v").alias("bv"))
@@ -198,8 +211,8 @@ def project_arrays(df: DataFrame, id_col: str, array_col: str, b: DataFrame) ->
     small = collect_dense(b)
     if small is None:
         raise ValueError("the matrix is too large to be sent to every task, or holds values that are not finite")
-    matrix, columns = small
-    right = df.sparkSession.sparkContext.broadcast((matrix[:, columns], columns))
+    matrix, present, columns = small
+    right = df.sparkSession.sparkContext.broadcast((matrix[:, columns], present[:, columns], columns))
     cell = F.transform(array_col, lambda x, j: F.struct(j.cast("long").alias("j"), F.coalesce(x.cast("double"), F.lit(0.0)).alias("v")))
     rows = df.filter(F.size(array_col) > 0).select(F.col(id_col).cast("long").alias("i"), cell.alias("cells"))
     return rows.mapInArrow(_multiply_to_cells(right), "i long, j long, v double")
@@ -210,6 +223,12 @@ def _gram_batches(width: int):
         acc = np.zeros((width, width), dtype=np.float64)
         for batch in _blocks(batches, width):
             x = densify(batch, width)
+            # A missing cell adds nothing, also next to a value that is not finite.
+            for row in np.flatnonzero(~np.isfinite(x).all(axis=1)):
+                j = np.unique(batch.column("cells")[int(row)].values.field("j").to_numpy(zero_copy_only=False))
+                j = j[j >= 0]
+                acc[np.ix_(j, j)] += np.outer(x[row, j], x[row, j])
+                x[row] = 0.0
             acc += x.T @ x
         yield _as_cells(np.arange(width), np.arange(width), acc)
 

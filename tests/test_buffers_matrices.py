@@ -150,3 +150,17 @@ def test_array_projection_needs_no_shuffle(spark):
     got = linalg.project_arrays(df, "id", "x", b)
     assert sorted(rows_of(got)) == [(1, 0, 12.0), (1, 0, 12.0), (2, 0, 30.0), (5, 0, 1.0)]
     assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_infinite_values_meet_only_present_cells_in_every_plan(spark):
+    inf = float("inf")
+    a = spark.createDataFrame([(0, 0, inf), (0, 1, 2.0), (1, 1, 3.0)], "i long, j long, v double")
+    b = spark.createDataFrame([(0, 0, 1.0), (1, 1, 5.0)], "i long, j long, v double")
+    cells = {(0, 0): inf, (0, 1): 10.0, (1, 0): 0.0, (1, 1): 15.0}
+    for dense in (True, False):
+        assert {(r.i, r.j): r.v for r in linalg.matmul_cells(a, b, dense).collect()} == cells
+    assert {r.i: r.row for r in linalg.matmul_rows(a, b).collect()} == {0: [inf, 10.0], 1: [0.0, 15.0]}
+    arrays = spark.createDataFrame([(0, [inf, 2.0])], "i long, x array<double>")
+    assert {r.j: r.v for r in linalg.project_arrays(arrays, "i", "x", b).collect()} == {0: inf, 1: 10.0}
+    gram = spark.createDataFrame([(0, 0, inf), (1, 0, 1.0), (1, 1, 3.0)], "i long, j long, v double")
+    assert {(r.a, r.b): r.v for r in linalg.gram_matrix(gram).collect()} == {(0, 0): inf, (0, 1): 3.0, (1, 0): 3.0, (1, 1): 9.0}
