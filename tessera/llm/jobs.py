@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.llm.byte_pairs import coded_documents
 from tessera.llm.decontamination import leaked_items
 from tessera.llm.exact_dedup import document_copies
 from tessera.llm.ordinal import graded_documents
@@ -50,3 +51,7 @@ def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized_documents(read_documents(spark, data_dir))
+
+
+def encode_and_decode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coded_documents(read_documents(spark, data_dir))

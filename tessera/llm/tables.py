@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tessera.session import stored
 HOT_GROUPS = 256
 ROWS_PER_TASK = 1_000_000
 BYTES_PER_TASK = 1 << 26
+BATCH_BYTES = 1 << 24
 
 
 def stored_rows(df: DataFrame, label: str) -> DataFrame:
@@ -83,3 +86,20 @@ def number_within(rows: DataFrame, by: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def sized_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """``rows`` as Arrow batches of about 16 MB of text and binary values, however long a single one is."""
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 64 + sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        if size > BATCH_BYTES:
+            yield batch()
+            held, size = [], 0
+    if held:
+        yield batch()

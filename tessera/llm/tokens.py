@@ -12,7 +12,9 @@ from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
+# At most this many words stay in a worker's cache, none of them longer than so many letters: about 150 MB in all.
 CACHED_WORDS = 1_000_000
+CACHED_LETTERS = 64
 SLICE = 1 << 20
 # Python counts these as white space, the tokenizers library does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -59,7 +61,7 @@ def _lower_words(text: str) -> list[str]:
     return [low if is_normalized("NFC", low := word.lower()) else word for word in text.split()]
 
 
-def _slices(text: str) -> Iterator[str]:
+def text_slices(text: str) -> Iterator[str]:
     """Parts of a long text, cut before a single space between words, where no token can cross."""
     at = 0
     while len(text) - at > SLICE:
@@ -92,7 +94,7 @@ class Encoder:
             return b""
         if self.cut is None or SEPARATORS.search(text):
             return self._encode_all([text])[0]
-        return b"".join(map(self._encode_slice, _slices(text)))
+        return b"".join(map(self._encode_slice, text_slices(text)))
 
     def _encode_slice(self, text: str) -> bytes:
         words = self.cut(text)
