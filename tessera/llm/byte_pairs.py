@@ -74,7 +74,7 @@ def read_ranks(path: str) -> list[bytes]:
     return [ranks[rank] for rank in range(len(ranks))]
 
 
-def _unsettled_signs() -> regex.Pattern:
+def _unsettled_signs() -> set[str]:
     """Signs that ``regex`` takes for letters or digits and tiktoken does not, as their Unicode versions differ."""
     signs = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
     single = {bytes([b]): b for b in range(256)}
@@ -82,7 +82,7 @@ def _unsettled_signs() -> regex.Pattern:
     for kind in (r"\p{L}", r"\p{N}"):
         known = tiktoken.Encoding("signs", pat_str=kind, mergeable_ranks=single, special_tokens={})
         found |= set(regex.findall(kind, signs)) - set(known.decode(known.encode_ordinary(signs)))
-    return regex.compile(f"[{''.join(sorted(found))}]" if found else r"(?!)")
+    return found
 
 
 class BytePairCoder:
@@ -96,13 +96,13 @@ class BytePairCoder:
         self.model = SentencePieceProcessor(model_proto=piece_model(tokens))
         self.tokens = [unspell(self.model.id_to_piece(n)) for n in range(len(tokens))]
         self.unsettled = _unsettled_signs()
+        self.no_letters = dict.fromkeys(map(ord, self.unsettled), "\ue000")
         self.known: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
-        if text.isascii() or not self.unsettled.search(text):
+        if text.isascii() or self.unsettled.isdisjoint(text):
             return SPLIT.findall(text)
-        plain = self.unsettled.sub("\ue000", text)
-        return [text[m.start() : m.end()] for m in SPLIT.finditer(plain)]
+        return [text[m.start() : m.end()] for m in SPLIT.finditer(text.translate(self.no_letters))]
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self._encode_slice, text_slices(text))) if text else b""
