@@ -112,10 +112,9 @@ class BytePairCoder:
         if len(self.known) > CACHED_PARTS:
             self.known.clear()
         found = list(map(self.known.get, parts))
-        new = list({part for part, ids in zip(parts, found) if ids is None})
+        new = {part for part, ids in zip(parts, found) if ids is None}
         if new:
-            spelled = [spell(part.encode()) for part in new]
-            fresh = {part: array("I", ids).tobytes() for part, ids in zip(new, self.model.encode(spelled, num_threads=1))}
+            fresh = {part: array("I", self.model.encode(spell(part.encode()))).tobytes() for part in new}
             found = [fresh[part] if ids is None else ids for part, ids in zip(parts, found)]
             self.known.update((part, ids) for part, ids in fresh.items() if len(part) <= CACHED_LETTERS)
         return b"".join(found)

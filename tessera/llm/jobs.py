@@ -11,7 +11,7 @@ from tessera.llm.ordinal import graded_documents
 from tessera.llm.packing import packed_documents
 from tessera.llm.sharding import document_shards
 from tessera.llm.simhash import document_families
-from tessera.llm.surrogates import protected_documents
+from tessera.llm.surrogates import protected_documents, surrogate_key
 from tessera.llm.tables import read_documents
 from tessera.llm.token_files import tokenized_documents
 from tessera.llm.warc import archived_pages
@@ -30,7 +30,7 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return protected_documents(read_documents(spark, data_dir))
+    return protected_documents(read_documents(spark, data_dir), surrogate_key(spark))
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:

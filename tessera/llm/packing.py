@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import number_within, stored_rows
-from tessera.llm.tokens import load_encoder, tokenizer_file
+from tessera.llm.tokens import CACHED_WORDS, load_encoder, tokenizer_file
 
 TIERS = (1024, 512, 256, 128)
 STEP_TOKENS = 1 << 19
@@ -20,7 +20,13 @@ PIECE = "id long, start long, length long, ids binary, ids_crc32 long, doc_token
 
 
 def cut_documents(
-    docs: DataFrame, tokenizer: str, window: int = TIERS[0], end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    window: int = TIERS[0],
+    end_id: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """Token pieces of every whole text plus ``end_id``: full windows, then one remainder per document.
 
@@ -30,7 +36,7 @@ def cut_documents(
     names = ["id", "start", "length", "ids", "ids_crc32", "doc_tokens"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(tokenizer)
+        encoder = load_encoder(tokenizer, cached_words)
         types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
         schema = pa.schema(list(zip(names, types)))
         rows, held = [], 0
@@ -156,8 +162,11 @@ def assemble_sequences(packed: DataFrame, pad_id: int = 0, window: int = TIERS[0
     return rows.withColumn("ids", F.when(full, F.col("ids")).otherwise(F.concat("ids", padding)))
 
 
-def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Every document's pieces with their place in sequences of at most 1024 tokens."""
-    pieces = cut_documents(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"))
+def packed_documents(docs: DataFrame, tokenizer: str | None = None, cached_words: int = CACHED_WORDS) -> DataFrame:
+    """Every document's pieces with their place in sequences of at most 1024 tokens.
+
+    Fewer ``cached_words`` take less memory and more time, where the same workers also do other stages.
+    """
+    pieces = cut_documents(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"), cached_words=cached_words)
     slim = pieces.select(F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens")
     return pack_pieces(slim)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import attach_group_values
+from tessera.llm.tables import attach_group_values, stored_rows
 from tessera.session import stored
 
 # Forms of address that tell a person's gender, and neutral ones.
@@ -25,7 +27,8 @@ ALPHABETS = {
     r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
 }
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+# Longer parts than mail and domain names may have, or a person's name has, are not followed to their end.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,126}+"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 # International numbers of 8 to 15 digits, eleven after +1; then national ones in the groups that are usual for
 # them, which dates, versions and amounts do not have.
@@ -42,7 +45,7 @@ SECRET = r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,128}(?![\p{L}\p{N}])"
 NAME = r"\p{Lu}(?:\p{L}|-(?=\p{L})|'(?!s(?!\p{L}))(?=\p{L}))++"
 TITLE = rf"(?:{MALE_TITLES}|{FEMALE_TITLES}|{NEUTRAL_TITLES})(?!\p{{L}})"
 # All names and initials after the last of a person's forms of address; the last one is a name.
-PERSON = rf"(?<!\p{{L}}){TITLE}\.?(?: (?:\p{{Lu}}\.? )*(?!{TITLE}){NAME})+"
+PERSON = rf"(?<!\p{{L}}){TITLE}\.?(?: (?:\p{{Lu}}\.? ){{0,8}}+(?!{TITLE}){NAME}){{1,8}}+"
 ENTITY = "|".join((EMAIL, ADDRESS, SECRET, PHONE, CARD, PERSON))
 ROUNDS = 60
 
@@ -144,28 +147,52 @@ def _cased(mention: Column, identity: Column) -> Column:
     capital = mention.rlike(r"^\p{Lu}") & mention.rlike(r"\p{Ll}")
     return (
         F.when(~mention.rlike(r"\p{Ll}") & mention.rlike(r"\p{Lu}"), F.upper(identity))
-        .when(capital, F.concat(F.upper(F.substr(identity, F.lit(1), F.lit(1))), F.substr(identity, F.lit(2))))
+        .when(capital, F.initcap(identity))
         .otherwise(identity)
     )
 
 
-def _rewrite(kind: Column, mention: Column, surrogate: Column, secret: str) -> Column:
+def _given(kind: Column, mention: Column) -> Column:
+    """The names and initials between a person's form of address and surname, in lower case; empty if there are none."""
+    words = F.split(mention, " ")
+    return F.when(kind == "person", F.lower(F.array_join(F.slice(words, 2, F.greatest(F.size(words) - 2, F.lit(0))), " "))).otherwise("")
+
+
+def _given_surrogate(rank: Column, seed: Column, female: Column, cyrillic: Column) -> Column:
+    """Given names for the person number ``rank`` (from 0) of a surname: those of different numbers differ.
+
+    The number is written in digits that each stand for a name of the right gender and script.
+    """
+
+    def spelled(names: list[str]) -> Column:
+        shift = F.pmod(seed, F.lit(len(names)))
+        digits = F.reverse(F.split(F.conv(rank.cast("string"), 10, len(names)), ""))
+        pick = F.transform(digits, lambda d: F.element_at(F.array(*map(F.lit, names)), ((F.conv(d, len(names), 10).cast("int") + shift) % len(names) + 1).cast("int")))
+        return F.array_join(pick, " ")
+
+    latin = F.when(female, spelled(FEMALE_NAMES)).otherwise(spelled(MALE_NAMES))
+    return F.when(cyrillic, F.when(female, spelled(FEMALE_CYRILLIC)).otherwise(spelled(MALE_CYRILLIC))).otherwise(latin)
+
+
+def name_people(people: DataFrame, secret: str) -> DataFrame:
+    """``people`` (kind, identity, given, surrogate, male, female) with ``given_new``: distinct given names for namesakes.
+
+    A person's gender comes from any of their forms of address, otherwise it is drawn.
+    """
+    seed = F.xxhash64(F.lit(secret), "identity")
+    order = Window.partitionBy("kind", "identity").orderBy(F.xxhash64(F.lit(secret), "given"), "given")
+    female = F.col("female") | (~F.col("male") & (F.xxhash64(F.lit(secret), "identity", "given") % 2 == 0))
+    named = people.filter(F.col("given") != "").withColumn("rank", F.row_number().over(order) - 1)
+    named = named.withColumn("given_new", _given_surrogate(F.col("rank"), seed, female, F.col("identity").rlike(r"\p{IsCyrillic}"))).drop("rank")
+    return named.unionByName(people.filter(F.col("given") == "").withColumn("given_new", F.lit("")))
+
+
+def _rewrite(kind: Column, mention: Column, surrogate: Column, given: Column) -> Column:
     """The text that takes the place of one mention."""
     prefix = F.regexp_extract(mention, r"^\+\d{1,3}(?=\D)", 0)
     phone = F.concat(prefix, _like(F.substr(mention, F.char_length(prefix) + 1), F.substring_index(surrogate, "|", -1)))
-
-    def given(names: list[str]) -> Column:
-        pick = _number(F.xxhash64(F.lit(secret), surrogate), F.lit(0)) % len(names)
-        return F.element_at(F.array(*map(F.lit, names)), (pick + 1).cast("int"))
-
-    female = mention.rlike(rf"^(?:{FEMALE_TITLES})\b") | (mention.rlike(rf"^(?:{NEUTRAL_TITLES})\b") & (F.hash(surrogate) % 2 == 0))
-    cyrillic = F.substring_index(mention, " ", -1).rlike(r"\p{IsCyrillic}")
-    name = F.when(cyrillic, F.when(female, given(FEMALE_CYRILLIC)).otherwise(given(MALE_CYRILLIC))).otherwise(
-        F.when(female, given(FEMALE_NAMES)).otherwise(given(MALE_NAMES))
-    )
-    words = F.split(mention, " ")
-    first = F.when(F.size(words) > 2, F.concat(name, F.lit(" "))).otherwise("")
-    person = F.concat(words[0], F.lit(" "), first, _cased(F.element_at(words, -1), surrogate))
+    surname = _cased(F.substring_index(mention, " ", -1), surrogate)
+    person = F.concat(F.substring_index(mention, " ", 1), F.lit(" "), F.when(given != "", F.concat(given, F.lit(" "))).otherwise(""), surname)
     return (
         F.when(kind == "phone", phone)
         .when(kind == "card", _like(mention, surrogate))
@@ -175,15 +202,11 @@ def _rewrite(kind: Column, mention: Column, surrogate: Column, secret: str) -> C
     )
 
 
-def _names(kind: Column, mention: Column, new: Column) -> Column:
-    """Each name in the mention of a person, in lower case, with the name that takes its place."""
-    old, words = F.split(mention, " "), F.split(new, " ")
-    surname = F.struct(F.lower(F.element_at(old, -1)).alias("old"), F.element_at(words, -1).alias("new"))
-    given = F.transform(
-        F.slice(old, F.lit(2), F.greatest(F.size(old) - 2, F.lit(0))),
-        lambda w: F.struct(F.lower(w).alias("old"), F.get(words, F.lit(1)).alias("new")),
-    )
-    return F.when(kind == "person", F.concat(F.array(surname), given))
+def _names(kind: Column, identity: Column, given: Column, surrogate: Column, given_new: Column) -> Column:
+    """Each name of a person, in lower case, with the name that takes its place."""
+    surname = F.array(F.struct(identity.alias("old"), surrogate.alias("new")))
+    others = F.transform(F.split(given, " "), lambda w: F.struct(w.alias("old"), given_new.alias("new")))
+    return F.when(kind == "person", F.when(given != "", F.concat(surname, others)).otherwise(surname))
 
 
 def _without_names(gap: Column, names: Column) -> Column:
@@ -227,43 +250,61 @@ def replace_personal_data(docs: DataFrame, secret: str, text_col: str = "text")
 
     Mail and network addresses, phone and card numbers, long hexadecimal secrets and names after a
     form of address are found, and those names wherever else they stand in the same text. Equal
-    entities get equal surrogates in all documents, different ones different surrogates; ``secret``
-    is the key. A null text stays null. A column named ``replaced`` is overwritten.
+    entities get equal surrogates in all documents, different ones different surrogates; people of one surname
+    keep one surname and are told apart by their given names. ``secret`` is the key. A null text stays null.
+    A column named ``replaced`` is overwritten; no other column matters.
     """
     docs = docs.drop("replaced")
-    text = F.col(text_col)
-    found = F.coalesce(text.rlike(ENTITY), F.lit(False))
-    key = F.xxhash64(text)
-    texts = stored(
-        docs.filter(found).select(key.alias("_text"), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("found"))
-        .groupBy("_text").agg(F.count(F.lit(1)).alias("copies"), F.first("found").alias("found")),
-        "mentions",
+    mentions = F.coalesce(F.regexp_extract_all(text_col, F.lit(ENTITY), F.lit(0)), F.array().cast("array<string>"))
+    rows = stored_rows(docs.select(F.struct(*docs.columns).alias("doc"), mentions.alias("found")), "mentions")
+    mention = rows.select("_row", F.posexplode("found").alias("at", "mention")).withColumn("kind", _kind(F.col("mention")))
+    mention = mention.withColumn("identity", _identity(F.col("kind"), F.col("mention"))).withColumn("given", _given(F.col("kind"), F.col("mention")))
+    mention = mention.withColumn("person", F.concat_ws("\n", "kind", "identity", "given"))
+    people = stored(
+        mention.groupBy("person", "kind", "identity", "given").agg(
+            F.count(F.lit(1)).alias("mentions"),
+            F.bool_or(F.col("mention").rlike(rf"^(?:{MALE_TITLES})\b")).alias("male"),
+            F.bool_or(F.col("mention").rlike(rf"^(?:{FEMALE_TITLES})\b")).alias("female"),
+        ),
+        "people",
     )
-    mention = texts.select("_text", "copies", F.posexplode("found").alias("at", "mention")).withColumn("kind", _kind(F.col("mention")))
-    mention = mention.withColumn("identity", _identity(F.col("kind"), F.col("mention")))
-    mention = mention.withColumn("entity", F.xxhash64("kind", "identity"))
-    entities = mention.groupBy("kind", "identity").agg(F.count(F.lit(1)).alias("mentions"))
-    surrogates = assign_surrogates(entities, secret).select(F.xxhash64("kind", "identity").alias("entity"), "surrogate", "mentions")
-    named = attach_group_values(mention, stored(surrogates, "entity-surrogates"), "entity", "mentions")
-    named = named.withColumn("new", _rewrite(F.col("kind"), F.col("mention"), F.col("surrogate"), secret))
-    rewritten = F.struct("at", "new", _names(F.col("kind"), F.col("mention"), F.col("new")).alias("names"))
-    replacements = stored(
-        named.groupBy("_text").agg(F.first("copies").alias("copies"), F.array_sort(F.collect_list(rewritten)).alias("news")),
-        "replacements",
+    surrogates = assign_surrogates(people.groupBy("kind", "identity").agg(F.sum("mentions").alias("mentions")), secret)
+    named = name_people(people.join(surrogates.select("kind", "identity", "surrogate"), ["kind", "identity"]), secret)
+    named = stored(named.select("person", "surrogate", "given_new", "mentions"), "people-surrogates")
+    known = attach_group_values(mention, named, "person", "mentions")
+    kind, given = F.col("kind"), F.col("given_new")
+    rewritten = F.struct(
+        "at",
+        _rewrite(kind, F.col("mention"), F.col("surrogate"), given).alias("new"),
+        _names(kind, F.col("identity"), F.col("given"), F.col("surrogate"), given).alias("names"),
     )
-    names = F.array_distinct(F.flatten(F.filter("news.names", lambda n: n.isNotNull())))
-    changed = attach_group_values(docs.filter(found).withColumn("_text", key), replacements, "_text", "copies")
-    changed = changed.withColumn("_names", names).withColumn("_gaps", F.split(text, ENTITY, -1))
-    plain = F.transform("_gaps", lambda gap: F.array(F.struct(gap.alias("text"), F.lit(0).alias("replaced"))))
-    bare = F.transform("_gaps", lambda gap: _without_names(gap, F.col("_names")))
-    changed = changed.withColumn("_parts", F.when(F.size("_names") > 0, bare).otherwise(plain))
-    whole = F.transform("_parts", lambda part, at: F.concat(F.array_join(part["text"], ""), F.coalesce(F.get("news.new", at), F.lit(""))))
-    again = F.aggregate(F.flatten("_parts"), F.lit(0), lambda total, part: total + part["replaced"])
-    changed = changed.withColumn(text_col, F.array_join(whole, "")).withColumn("replaced", F.size("news") + again)
-    rest = docs.filter(~found).withColumn("replaced", F.lit(0))
-    return changed.select(*docs.columns, "replaced").unionByName(rest)
-
-
-def protected_documents(docs: DataFrame, secret: str = "tessera") -> DataFrame:
+    replacements = known.groupBy("_row").agg(F.array_sort(F.collect_list(rewritten)).alias("news"))
+    changed = rows.filter(F.size("found") > 0).join(replacements, "_row")
+    changed = changed.withColumn("names", F.array_distinct(F.flatten(F.filter("news.names", lambda n: n.isNotNull()))))
+    changed = changed.withColumn("gaps", F.split(F.col("doc")[text_col], ENTITY, -1))
+    plain = F.transform("gaps", lambda gap: F.array(F.struct(gap.alias("text"), F.lit(0).alias("replaced"))))
+    bare = F.transform("gaps", lambda gap: _without_names(gap, F.col("names")))
+    changed = changed.withColumn("parts", F.when(F.size("names") > 0, bare).otherwise(plain))
+    whole = F.transform("parts", lambda part, at: F.concat(F.array_join(part["text"], ""), F.coalesce(F.get("news.new", at), F.lit(""))))
+    again = F.aggregate(F.flatten("parts"), F.lit(0), lambda total, part: total + part["replaced"])
+    text = F.array_join(whole, "")
+    columns = [(text if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns]
+    rest = rows.filter(F.size("found") == 0).select("doc.*", F.lit(0).alias("replaced"))
+    return changed.select(*columns, (F.size("news") + again).alias("replaced")).unionByName(rest)
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key in the setting ``tessera.surrogates.key``; if there is none, one is drawn for this session.
+
+    With a key of their own, surrogates stay the same from one session to the next.
+    """
+    key = spark.conf.get("tessera.surrogates.key", None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set("tessera.surrogates.key", key)
+    return key
+
+
+def protected_documents(docs: DataFrame, secret: str) -> DataFrame:
     """Every document's text with surrogates for personal data."""
     return replace_personal_data(docs.select("doc_id", "text"), secret)

@@ -12,7 +12,7 @@ from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
-# At most this many words stay in a worker's cache, none of them longer than so many letters: about 150 MB in all.
+# How many words a worker keeps, about 150 bytes each, and how long they may be. Longer words are encoded each time.
 CACHED_WORDS = 1_000_000
 CACHED_LETTERS = 64
 SLICE = 1 << 20
@@ -79,7 +79,8 @@ class Encoder:
     No special tokens are added, and their strings inside a text are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS):
+        self.cached_words = cached_words
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.cut = _word_cutter(path)
@@ -99,35 +100,40 @@ class Encoder:
     def _encode_slice(self, text: str) -> bytes:
         words = self.cut(text)
         known = self.words
-        if len(known) > CACHED_WORDS:
+        if len(known) > self.cached_words:
             known.clear()
         found = list(map(known.get, words))
-        gaps = [at for at, ids in enumerate(found) if ids is None]
-        if gaps:
-            self._learn({words[at] for at in gaps})
-            for at in gaps:
-                found[at] = known[words[at]]
+        new = {word for word, ids in zip(words, found) if ids is None}
+        if new:
+            learned = self._learn(new)
+            found = [learned[word] if ids is None else ids for word, ids in zip(words, found)]
+            known.update((word, ids) for word, ids in learned.items() if len(word) <= CACHED_LETTERS)
         return b"".join(found)
 
-    def _learn(self, new: set[str]) -> None:
-        """Adds ``new`` words to the cache; marks after a word are encoded apart from it."""
+    def _learn(self, new: set[str]) -> dict[str, bytes]:
+        """The ids of ``new`` words; marks after a word are encoded apart from it, and both are in the result too."""
         known = self.words
-        missing, marked = set(), []
+        learned, missing, marked = {}, set(), []
         for word in new:
             core = word.rstrip(MARKS)
             if len(core) == len(word) or not core[-1:].isalpha():
                 missing.add(word)
                 continue
-            marks = word[len(core) :]
-            marked.append((word, core, marks))
-            missing.update(part for part in (core, marks) if part not in known)
+            parts = core, word[len(core) :]
+            marked.append((word, *parts))
+            for part in parts:
+                if part in known:
+                    learned[part] = known[part]
+                else:
+                    missing.add(part)
         parts = list(missing)
-        known.update(zip(parts, self._encode_all(parts)))
-        known.update((word, known[core] + known[marks]) for word, core, marks in marked)
+        learned.update(zip(parts, self._encode_all(parts)))
+        learned.update([(word, learned[core] + learned[marks]) for word, core, marks in marked])
+        return learned
 
 
-@lru_cache(maxsize=4)
-def load_encoder(path: str) -> Encoder:
+@lru_cache(maxsize=2)
+def load_encoder(path: str, cached_words: int = CACHED_WORDS) -> Encoder:
     """The encoder of this worker process, kept between tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(path)
+    return Encoder(path, cached_words)

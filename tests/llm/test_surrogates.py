@@ -48,3 +48,39 @@ def test_all_names_of_a_person_are_replaced_wherever_they_stand(spark):
     assert again == surname != "Smith" and m == 2
     assert not re.search("Miller|Stone|Brien", third) and k == 4
     assert fourth == f"Prof. Dr. {first_given} {berg} spoke."
+
+
+def test_namesakes_stay_different_people(spark):
+    # Made-up people: 200 share a surname, one of them is met with and without a telling form of address.
+    given = [f"{a}{b}{c}" for a in "BDFGK" for b in ("an", "el", "or", "um") for c in ("a", "o", "is", "us", "em", "in", "ar", "ul", "od", "ek")]
+    texts = ["Mr John Smith met Mr Peter Smith.", "Dr. John Smith met Mrs Anna Smith.", *(f"Mr {name} Smith" for name in given)]
+    (first, _), (second, _), *others = _replaced(spark, texts)
+    john, surname, peter, again = re.fullmatch(r"Mr ([\w ]+) (\w+) met Mr ([\w ]+) (\w+)\.", first).groups()
+    assert john != peter and surname == again != "Smith"
+    assert re.fullmatch(rf"Dr\. {john} {surname} met Mrs [\w ]+ {surname}\.", second)
+    assert len({text for text, _ in others}) == len(given)
+
+
+def test_very_long_mentions(spark):
+    names, labels = " ".join(["Word"] * 100_000), ".".join(["label"] * 100_000)
+    for text, replaced in _replaced(spark, [f"Dr. {names} spoke", f"write to me@{labels} now"]):
+        assert replaced >= 1 and text.endswith((" spoke", " now"))
+
+
+def test_odd_rows_and_clashing_columns(spark, odd_documents):
+    # Made-up addresses.
+    mail = "write to jo@example.org"
+    rows = [(1, mail, 5, "a"), (1, mail, 5, "a"), (None, mail, 6, "b"), (2, None, 7, "c"), (3, "", 8, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, news int, copies string")
+    out = replace_personal_data(docs, "key")
+    assert out.columns == [*docs.columns, "replaced"] and out.count() == 5
+    found = {(r["doc_id"], r["text"], r["replaced"]) for r in out.collect()}
+    assert len(found) == 4 and {(2, None, 0), (3, "", 0)} < found and len({t for _, t, n in found if n}) == 1
+    same = replace_personal_data(odd_documents, "key")
+    assert sorted(map(str, same.drop("replaced").collect())) == sorted(map(str, odd_documents.collect()))
+    assert replace_personal_data(docs.limit(0), "key").collect() == []
+
+
+def test_another_key_gives_other_surrogates(spark):
+    docs = spark.createDataFrame([(1, "write to jo@example.org")], "doc_id long, text string")
+    assert replace_personal_data(docs, "one").first()["text"] != replace_personal_data(docs, "two").first()["text"]
