@@ -18,6 +18,9 @@ from tessera.llm.simhash import near_duplicates
 from tessera.llm.tables import keep_rows, read_documents
 from tessera.session import stored
 
+# The workers of the last stage have served all others before, so it keeps few words in memory.
+CACHED_WORDS = 150_000
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are probably badly written or toxic."""
@@ -46,7 +49,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs what is left into training sequences."""
-    return packed_documents(docs)
+    return packed_documents(docs, cached_words=CACHED_WORDS)
 
 
 STAGES = [
