@@ -21,8 +21,9 @@ WINDOW = 5
 SIMILARITY = 0.8
 NUMBER, NAME, UNIT = "\x01", "\x02", "\x03"
 PLACEHOLDERS = (NUMBER, NAME, UNIT)
-# How an item's words were read: names as slots, names as plain words, or both alike for want of names.
-AS_SLOTS, AS_WORDS, ALIKE = range(3)
+# How an item's words were read: names as slots, names as plain words, or both alike for want of names. Short items are
+# also taken literally.
+AS_SLOTS, AS_WORDS, ALIKE, LITERAL = range(4)
 # Units of measure and currency that may follow a number.
 UNITS = (
     "mm|cm|dm|m|km|inch|inches|ft|feet|yards?|miles?|mg|g|kg|lbs?|oz|ml|cl|l|lit(?:er|re)s?|"
@@ -33,6 +34,8 @@ SLOTS = re.compile(
     rf"(\d+(?:[.,:/]\d+)*)(?: ?((?i:{UNITS})\b|[%$€£°]))?"
     r"|[A-ZÀ-ÖØ-Þ](?<=[^\s.!?:;|] .)[^\W\d_]+(?: [A-ZÀ-ÖØ-Þ][^\W\d_]+)*"
 )
+# What ends a sentence or sets a quoted passage apart.
+BORDER = re.compile(r"[!?;|\"“”«»()\[\]\n\r]+|[.:](?=\s|$)")
 PUNCTUATION = re.compile(r"[^\w\s\x01-\x03]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -113,13 +116,32 @@ def opening_hashes(words: list[str], values: list[str]) -> tuple[np.ndarray, np.
     return places, _mix([_word_hashes(first)[fits], *(hashes[places + k] for k in range(1, WINDOW))])
 
 
+def _literal_words(text: str | None) -> tuple[list[str], set[int]]:
+    """``(words, borders)``: lower-cased words without punctuation, and the places before which a sentence may begin or end."""
+    words: list[str] = []
+    borders = {0}
+    for sentence in BORDER.split((text or "").lower()):
+        words += PUNCTUATION.sub("", sentence).split()
+        borders.add(len(words))
+    return words, borders
+
+
+def short_passages(text: str | None) -> np.ndarray:
+    """Hashes of all passages of one to four words that stand on their own: they begin and end where a sentence may."""
+    words, borders = _literal_words(text)
+    found = [" ".join(words[a : a + n]) for a in borders for n in range(1, WINDOW) if a + n in borders]
+    return _word_hashes([f"{LITERAL} {passage}" for passage in found])
+
+
 def item_windows(text: str | None) -> list[tuple[int, np.ndarray]]:
     """``(reading, distinct window hashes)`` for each way to read a benchmark item."""
     words, values = template(text)
     windows = np.unique(window_hashes(words, values))
+    plain = _literal_words(text)[0]
+    short = [(LITERAL, _word_hashes([f"{LITERAL} {' '.join(plain)}"]))] if 0 < len(plain) and len(words) < WINDOW else []
     if NAME not in words:
-        return [(ALIKE, windows)]
-    return [(AS_SLOTS, windows), (AS_WORDS, np.unique(window_hashes(*template(text, names=False))))]
+        return [(ALIKE, windows), *short]
+    return [(AS_SLOTS, windows), (AS_WORDS, np.unique(window_hashes(*template(text, names=False)))), *short]
 
 
 def document_windows(text: str | None) -> np.ndarray:
@@ -204,14 +226,20 @@ def _item_windows(items: DataFrame) -> DataFrame:
     return rows.select(F.struct("id", "text_key").alias("item"), "reading", F.size("windows").alias("n_windows"), F.explode("windows").alias("window"))
 
 
-def _document_windows(rows: DataFrame, wanted: Broadcast | None) -> DataFrame:
-    """``(id, text_key, window)``: the distinct windows of each text, only those in the sorted array ``wanted`` if given."""
+def _document_windows(rows: DataFrame, wanted: Broadcast | None, short: bool) -> DataFrame:
+    """``(id, text_key, window)``: the distinct windows of each text, only those in the sorted array ``wanted`` if given.
+
+    With ``short``, passages of fewer words than a window count too.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = []
             for text in batch.column("text"):
-                windows = document_windows(text.as_py()).view(np.int64)
+                windows = document_windows(text.as_py())
+                if short:
+                    windows = np.concatenate([windows, short_passages(text.as_py())])
+                windows = windows.view(np.int64)
                 if wanted is not None:
                     known = wanted.value
                     left, right = (np.searchsorted(known, windows, side) for side in ("left", "right"))
@@ -237,7 +265,8 @@ def contaminated(
 
     A document holds an item if it has at least 80% of the item's distinct template windows and at
     least 80% of the item's numbers, names and units are replaced consistently. Names may also count as
-    plain words, which finds copies in other letter case. ``text_key`` is the
+    plain words, which finds copies in other letter case. Items of one to four words say too little for that:
+    in longer texts they are found word for word where they stand on their own, as a sentence or quotation. ``text_key`` is the
     XXH64 of the text, which tells documents with equal ids apart. Items without words match
     nothing; null ids are kept as null.
     """
@@ -247,20 +276,25 @@ def contaminated(
     wanted = None
     if few:
         wanted = docs.sparkSession.sparkContext.broadcast(np.unique(known.select("window").toArrow().column("window").to_numpy()))
-    windows = _document_windows(_keyed(docs, id_col, text_col), wanted)
+    short = not known.filter(F.col("reading") == LITERAL).isEmpty()
+    windows = _document_windows(_keyed(docs, id_col, text_col), wanted, short)
     hits = windows.join(F.broadcast(known) if few else known, "window")
     shared = hits.groupBy("id", "text_key", "item", "reading").agg(
         F.countDistinct("window").alias("shared"), F.first("n_windows").alias("n_windows")
     )
     similar = shared.withColumn("similarity", F.col("shared") / F.col("n_windows")).filter(F.col("similarity") >= SIMILARITY)
     pairs = similar.groupBy("id", "text_key", "item").agg(
-        F.max(F.when(F.col("reading") != AS_WORDS, F.col("similarity"))).alias("as_slots"),
-        F.max(F.when(F.col("reading") != AS_SLOTS, F.col("similarity"))).alias("as_words"),
+        F.max(F.when(F.col("reading").isin(AS_SLOTS, ALIKE), F.col("similarity"))).alias("as_slots"),
+        F.max(F.when(F.col("reading").isin(AS_WORDS, ALIKE), F.col("similarity"))).alias("as_words"),
+        F.bool_or(F.col("reading") == LITERAL).alias("literal"),
     )
     pairs = stored(pairs, "benchmark-pairs")
 
-    def best(text: str, item: str, as_slots: float | None, as_words: float | None) -> tuple[float, int, int]:
+    def best(text: str, item: str, as_slots: float | None, as_words: float | None, literal: bool) -> tuple[float, int, int]:
         """Similarity and slots in the first reading whose slots are consistent, else in the last one similar."""
+        if literal:
+            slots = len(template(item)[1])
+            return 1.0, slots, slots
         for similarity, names in ((as_slots, True), (as_words, False)):
             if similarity is not None:
                 result = (similarity, *slot_consistency(text, item, names))
@@ -270,7 +304,7 @@ def contaminated(
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [best(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("text", "item_text", "as_slots", "as_words")))]
+            results = [best(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("text", "item_text", "as_slots", "as_words", "literal")))]
             similarity, slots, consistent = (pa.array([r[n] for r in results], t) for n, t in enumerate((pa.float64(), pa.int64(), pa.int64())))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], similarity, slots, consistent],
@@ -282,7 +316,7 @@ def contaminated(
     texts = texts.groupBy("text_key").agg(F.first("text").alias("text"))
     item_texts = items.select(F.struct("id", "text_key").alias("item"), F.col("text").alias("item_text"))
     both = pairs.join(texts, "text_key").join(item_texts, pairs["item"].eqNullSafe(item_texts["item"]))
-    checked = both.select("id", "text_key", pairs["item"]["id"].alias("item_id"), "as_slots", "as_words", "text", "item_text").mapInArrow(
+    checked = both.select("id", "text_key", pairs["item"]["id"].alias("item_id"), "as_slots", "as_words", "literal", "text", "item_text").mapInArrow(
         check, "id long, text_key long, item_id long, similarity double, slots long, consistent_slots long"
     )
     return checked.filter(F.col("consistent_slots") >= SIMILARITY * F.col("slots"))

@@ -1,6 +1,6 @@
 import pytest
 
-from tessera.llm.decontamination import SIMILARITY, contaminated, slot_consistency
+from tessera.llm.decontamination import SIMILARITY, contaminated, leaked_items, slot_consistency
 
 # A made-up exercise with six numbers, one of them with a unit.
 EXERCISE = (
@@ -68,3 +68,16 @@ def test_copies_are_found_in_any_context_case_and_wrapping(spark):
 def test_a_name_beside_capitalised_words_is_still_the_same():
     item = "yesterday Alice ate as many plums as her brother did and her brother thanked Alice"
     assert slot_consistency(f"{item} Then they left", item) == (2, 2)
+
+
+def test_short_items_are_found_where_they_stand_on_their_own(spark):
+    # Made-up items of one to four words, and made-up texts that quote them or only share their words.
+    items = ["Who wrote Hamlet?", "Photosynthesis", "Name two primes.", "2 + 2 = ?", "What is\nrust"]
+    filler = "The river was calm that day and nobody spoke of it again"
+    quotes = ['{f}. Who wrote Hamlet? {f}.', '{f} "photosynthesis" {f}', "1) NAME TWO PRIMES\n{f}", "{f}\n2 + 2 = ?\n{f}", "{f}: what is rust? {f}"]
+    clean = ["{f} who wrote Hamlet and left {f}", "{f} photosynthesis needs light {f}", "{f}. Name two primes below ten. {f}", "{f} 2 + 2 = 4 is known {f}", "{f}. What is rust made of? {f}"]
+    docs = [(n, t.format(f=filler), "x") for n, t in enumerate(quotes)] + [(100 + n, t.format(f=filler), "x") for n, t in enumerate(clean)]
+    benchmark = spark.createDataFrame([*enumerate(items), (77, None), (78, "")], "item_id long, text string")
+    found = leaked_items(spark.createDataFrame(docs, "doc_id long, text string, literal string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(n, n) for n in range(len(items))}
+    assert all(r["similarity"] == 1 and r["slots"] == r["consistent_slots"] for r in found)
