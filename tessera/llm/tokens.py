@@ -103,33 +103,37 @@ class Encoder:
         if len(known) > self.cached_words:
             known.clear()
         found = list(map(known.get, words))
-        new = {word for word, ids in zip(words, found) if ids is None}
-        if new:
-            learned = self._learn(new)
-            found = [learned[word] if ids is None else ids for word, ids in zip(words, found)]
-            known.update((word, ids) for word, ids in learned.items() if len(word) <= CACHED_LETTERS)
+        gaps = [at for at, ids in enumerate(found) if ids is None]
+        if gaps:
+            new = {words[at] for at in gaps}
+            self._learn(new)
+            for at in gaps:
+                found[at] = known[words[at]]
+            for word in new:
+                if len(word) > CACHED_LETTERS:
+                    self._forget(word)
         return b"".join(found)
 
-    def _learn(self, new: set[str]) -> dict[str, bytes]:
-        """The ids of ``new`` words; marks after a word are encoded apart from it, and both are in the result too."""
+    def _learn(self, new: set[str]) -> None:
+        """Adds ``new`` words to the cache; marks after a word are encoded apart from it."""
         known = self.words
-        learned, missing, marked = {}, set(), []
+        missing, marked = set(), []
         for word in new:
             core = word.rstrip(MARKS)
             if len(core) == len(word) or not core[-1:].isalpha():
                 missing.add(word)
                 continue
-            parts = core, word[len(core) :]
-            marked.append((word, *parts))
-            for part in parts:
-                if part in known:
-                    learned[part] = known[part]
-                else:
-                    missing.add(part)
+            marks = word[len(core) :]
+            marked.append((word, core, marks))
+            missing.update(part for part in (core, marks) if part not in known)
         parts = list(missing)
-        learned.update(zip(parts, self._encode_all(parts)))
-        learned.update([(word, learned[core] + learned[marks]) for word, core, marks in marked])
-        return learned
+        known.update(zip(parts, self._encode_all(parts)))
+        known.update((word, known[core] + known[marks]) for word, core, marks in marked)
+
+    def _forget(self, word: str) -> None:
+        core = word.rstrip(MARKS)
+        for part in (word, core, word[len(core) :]):
+            self.words.pop(part, None)
 
 
 @lru_cache(maxsize=2)
