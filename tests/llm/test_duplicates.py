@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import xxhash
 
-from tessera.llm.exact_dedup import document_copies, exact_duplicates
+from tessera.llm.exact_dedup import content_groups, document_copies, exact_duplicates
 from tessera.llm.simhash import close_fingerprints, document_families, near_duplicates
 from tessera.llm.tables import keep_rows, read_documents
 
@@ -42,6 +42,22 @@ def test_large_group_of_repeated_rows(spark):
     assert kept.columns == df.columns and kept.count() == 1001
 
 
+def test_texts_of_one_digest_stay_apart_across_partitions(spark):
+    """All rows get the same made-up digest, so only the texts themselves tell the groups apart."""
+    rows = [(k, k % 50, "one digest", k, "same start of the text " * 3 + "abc"[k % 3]) for k in range(3000)]
+    df = spark.createDataFrame(rows, "id long, length long, digest string, row_key long, content string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = content_groups(df).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    groups = defaultdict(set)
+    for r in found:
+        groups[r["run"]].add(r["id"])
+    assert sorted(map(sorted, groups.values())) == [list(range(k, 3000, 3)) for k in range(3)]
+    assert len({r["place"] >> 33 for r in found}) > 1 and len({r["place"] for r in found}) == 3000
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert document_copies(empty).collect() == [] and document_families(empty).collect() == []
