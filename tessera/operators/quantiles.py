@@ -4,21 +4,22 @@ The floor-rank p-quantile of n values is the value at 1-based position ``max(1,
 in ascending order (for 1..10 and p = 0.95 that is 9, where ``percentile_disc`` gives 10).
 
 Exact selection is skew-safe. Ordinary groups are ranked with a window partitioned by group.
-A group holding more than ``hot_rows`` values is never sorted whole: its values are cut into
-buckets at approximate quantiles (a mergeable sketch, partially aggregated), the bucket that
-must hold the wanted rank is found from per-bucket counts, and only that bucket is sorted.
+A group holding more than ``hot_rows`` values is never sorted whole: its values are counted
+between probes from a mergeable sketch, the search narrows to the one interval that holds the
+wanted rank, and this repeats until few enough values are left to rank, or only one value.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import stored
+
 HOT_GROUP_ROWS = 5_000_000
-MAX_SPLITS = 512
+PROBES = 64
 
 
 def floor_rank_position(q: float, n: Column) -> Column:
@@ -34,6 +35,35 @@ def _rank_in_window(values: DataFrame, by: Sequence[str], q: float) -> DataFrame
     return ranked.filter(F.col("_rn") == floor_rank_position(q, F.col("_n"))).select(*by, "_v")
 
 
+def _narrow(values: DataFrame, by: Sequence[str], bounds: DataFrame) -> DataFrame:
+    """``bounds`` (by…, _lo, _hi, _want, _n) drawn closer around the values of rank ``_want`` between them.
+
+    Probes are values of the group. One bucket holds the values equal to a probe, the next those up to the
+    following probe, so the bucket with the wanted rank is either a single value or excludes at least one.
+    """
+    inside = _between(values, by, bounds)
+    fractions = [k / PROBES for k in range(1, PROBES)]
+    sketch = F.percentile_approx("_v", fractions, 100 * PROBES)
+    probes = inside.groupBy(*[F.col(c).alias(f"_of_{c}") for c in by]).agg(F.array_distinct(F.array_append(sketch, F.max("_v"))).alias("_probes"))
+    tagged = inside.join(F.broadcast(probes), [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in by]).select(
+        *[inside[c] for c in by], "_want", "_v",
+        (2 * F.size(F.filter("_probes", lambda p: p < F.col("_v"))) + F.array_contains("_probes", F.col("_v")).cast("int")).alias("_bucket"),
+    )
+    counts = tagged.groupBy(*by, "_want", "_bucket").agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    # At most two buckets a probe and group.
+    upto = F.sum("_n").over(Window.partitionBy(*by).orderBy("_bucket"))
+    before = counts.withColumn("_before", upto - F.col("_n"))
+    holds = (F.col("_before") < F.col("_want")) & (F.col("_want") <= F.col("_before") + F.col("_n"))
+    return before.filter(holds).select(*by, "_lo", "_hi", (F.col("_want") - F.col("_before")).alias("_want"), "_n")
+
+
+def _between(values: DataFrame, by: Sequence[str], bounds: DataFrame) -> DataFrame:
+    """The values within their group's bounds, with the wanted rank among them: by…, _v, _want."""
+    near = [values["_v"] >= bounds["_lo"], values["_v"] <= bounds["_hi"]]
+    joined = values.join(F.broadcast(bounds), [*by_all_null_safe(values, bounds, by), *near])
+    return joined.select(*[values[c] for c in by], values["_v"], "_want")
+
+
 def floor_rank_quantile(
     df: DataFrame,
     value: str,
@@ -46,70 +76,31 @@ def floor_rank_quantile(
 
     Groups compare keys null-safely, so a null key is a group of its own.
     """
-    by = list(by)
+    keys = list(by) or ["_all"]
     values = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
     if not by:
         values = values.withColumn("_all", F.lit(0))
-        by_all = ["_all"]
-    else:
-        by_all = by
-    counts = values.groupBy(*by_all).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") > hot_rows)
+    counts = values.groupBy(*keys).agg(
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_n")
+    ).select(*keys, "_lo", "_hi", floor_rank_position(q, F.col("_n")).alias("_want"), "_n")
+    spark, schema = df.sparkSession, counts.schema
     # Hot groups hold more than `hot_rows` values each, so there are at most total / hot_rows.
-    hot_rows_list = hot.collect()
-    if not hot_rows_list:
-        out = _rank_in_window(values, by_all, q)
-        return out.select(*by, F.col("_v").alias(name))
-    spark = df.sparkSession
-    hot_df = spark.createDataFrame(hot_rows_list, schema=hot.schema)
-    cold_values = values.join(F.broadcast(hot_df), [values[c].eqNullSafe(hot_df[c]) for c in by_all], "left_anti")
-    cold = _rank_in_window(cold_values, by_all, q)
-
-    largest = max(r["_n"] for r in hot_rows_list)
-    splits = min(MAX_SPLITS, max(2, 4 * math.ceil(largest / hot_rows)))
-    fractions = [k / splits for k in range(1, splits)]
-    accuracy = max(10_000, 20 * splits)
-    hot_values = values.join(F.broadcast(hot_df.select(*by_all)), by_all_null_safe(values, hot_df, by_all), "left_semi")
-    bounds = hot_values.groupBy(*by_all).agg(
-        F.percentile_approx("_v", fractions, accuracy).alias("_bounds")
-    )
-    bounds_df = spark.createDataFrame(bounds.collect(), schema=bounds.schema)
-    tagged = hot_values.join(F.broadcast(bounds_df), by_all_null_safe(hot_values, bounds_df, by_all)).select(
-        *[hot_values[c] for c in by_all], "_v",
-        F.size(F.filter("_bounds", lambda b: b <= F.col("_v"))).alias("_bucket"),
-    )
-    # One row per (hot group, bucket): at most total / hot_rows * MAX_SPLITS rows.
-    stats = tagged.groupBy(*by_all, "_bucket").agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    ).collect()
-    sizes = {tuple(r[c] for c in by_all): r["_n"] for r in hot_rows_list}
-    per_group: dict[tuple, list] = {}
-    for r in stats:
-        per_group.setdefault(tuple(r[c] for c in by_all), []).append((r["_bucket"], r["_c"], r["_lo"], r["_hi"]))
-    to_sort, settled = [], []
-    for key, buckets in per_group.items():
-        want = max(1, math.floor(q * sizes[key]))
-        seen = 0
-        for bucket, c, lo, hi in sorted(buckets):
-            if seen + c >= want:
-                if lo == hi:
-                    # A bucket holding a single repeated value needs no sort: that value is the answer.
-                    settled.append((*key, lo))
-                else:
-                    to_sort.append((*key, bucket, want - seen))
-                break
-            seen += c
-    key_types = [f"`{c}` {hot.schema[c].dataType.simpleString()}" for c in by_all]
-    value_type = values.schema["_v"].dataType.simpleString()
-    picked = spark.createDataFrame(settled, ", ".join(key_types + [f"_v {value_type}"]))
-    if to_sort:
-        target_df = spark.createDataFrame(to_sort, ", ".join(key_types + ["_bucket int", "_local long"]))
-        on = [*by_all_null_safe(tagged, target_df, by_all), tagged["_bucket"] == target_df["_bucket"]]
-        chosen = tagged.join(F.broadcast(target_df), on).select(*[tagged[c] for c in by_all], tagged["_v"], target_df["_local"])
-        w = Window.partitionBy(*by_all).orderBy("_v")
-        sorted_pick = chosen.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == F.col("_local"))
-        picked = picked.unionByName(sorted_pick.select(*by_all, "_v"))
-    return cold.unionByName(picked).select(*by, F.col("_v").alias(name))
+    searched = counts.filter(F.col("_n") > hot_rows).collect()
+    if not searched:
+        return _rank_in_window(values, keys, q).select(*by, F.col("_v").alias(name))
+    hot = spark.createDataFrame(searched, schema)
+    cold = _rank_in_window(values.join(F.broadcast(hot), by_all_null_safe(values, hot, keys), "left_anti"), keys, q)
+
+    found = []
+    while searched:
+        found += [r for r in searched if r["_lo"] == r["_hi"] or r["_n"] <= hot_rows]
+        wide = [r for r in searched if r["_lo"] != r["_hi"] and r["_n"] > hot_rows]
+        searched = _narrow(values, keys, spark.createDataFrame(wide, schema)).collect() if wide else []
+    settled = spark.createDataFrame([r for r in found if r["_lo"] == r["_hi"]], schema).select(*keys, F.col("_lo").alias("_v"))
+    few = _between(values, keys, spark.createDataFrame([r for r in found if r["_lo"] != r["_hi"]], schema))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_v"))
+    ranked = few.withColumn("_rn", place).filter(F.col("_rn") == F.col("_want")).select(*keys, "_v")
+    return cold.unionByName(settled).unionByName(ranked).select(*by, F.col("_v").alias(name))
 
 
 def by_all_null_safe(left: DataFrame, right: DataFrame, by: Sequence[str]) -> list[Column]:
@@ -132,10 +123,11 @@ def approx_quantile(
 def latency_summary(df: DataFrame, value: str, by: Sequence[str], q: float = 0.95) -> DataFrame:
     """``(by…, n_probes, avg_ms, p95_ms)``: count, mean and floor-rank ``q``-quantile of non-null ``value``.
 
-    Count and mean are one partial aggregation; the quantile is :func:`floor_rank_quantile`.
+    Count and mean are one partial aggregation; the quantile is :func:`floor_rank_quantile`. Both read the
+    values from a table written once, so whatever prepares ``df`` runs once.
     """
     by = list(by)
-    present = df.filter(F.col(value).isNotNull())
+    present = stored(df.filter(F.col(value).isNotNull()).select(*by, value), "latencies")
     stats = present.groupBy(*by).agg(F.count(F.lit(1)).alias("n_probes"), F.avg(value).alias("avg_ms"))
     p95 = floor_rank_quantile(present, value, q, by=by, name="p95_ms")
     on = [stats[c].eqNullSafe(p95[c]) for c in by]

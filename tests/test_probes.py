@@ -100,6 +100,15 @@ def test_floor_rank_hot_group_with_dominant_tie(spark):
         assert got == {g: _floor_rank(vs, q) for g, vs in groups.items()}
 
 
+def test_floor_rank_of_one_group_narrows_repeatedly(spark):
+    """Far more distinct values than probes, and longs that a double cannot tell apart."""
+    spread = [(k * 7919) % 100_003 for k in range(30_000)]
+    for values in (spread, [(1 << 60) + k % 5 for k in range(500)]):
+        df = spark.createDataFrame([(v,) for v in values], "v long")
+        for q in (0.0, 0.37, 1.0):
+            assert rows_of(floor_rank_quantile(df, "v", q, hot_rows=20)) == [(_floor_rank(values, q),)]
+
+
 def test_latency_summary_golden(spark):
     from tessera.operators.quantiles import latency_summary
 
