@@ -11,9 +11,8 @@ grouped check here, applied to a whole batch at once:
 * ``foreign_key:COL`` a reference to no existing parent row (a null reference passes)
 * ``bounds:COL``     an amount that does not fit ``DECIMAL(10,2)``
 
-Uniqueness checks aggregate first and join the (distinct) offending values back, so a value
-held by a third of the rows is counted by partial aggregation, and the join is left to
-adaptive execution's skew handling rather than a single task.
+Uniqueness checks count the values of all unique columns in one aggregate and join the repeated
+ones back, so a value held by a third of the rows is counted by partial aggregation.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.literals import typed_literal
 from tessera.operators.joins import BROADCAST_MAX_ROWS, small_enough
+from tessera.session import checkpoint_root
 
 MONEY = T.DecimalType(10, 2)
 MONEY_MAX = "99999999.99"
@@ -127,16 +128,6 @@ def quantity_rule(column: str = "quantity", low: int = 1, high: int = 3) -> tupl
     return (f"check:{column}", F.coalesce(~((q >= low) & (q <= high)), F.lit(False)))
 
 
-def _shared_values(df: DataFrame, column: str, flag: str) -> DataFrame:
-    return (
-        df.filter(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .filter(F.col("_c") > 1)
-        .select(F.col(column).alias(f"_{flag}_v"), F.lit(True).alias(flag))
-    )
-
-
 def flag_shared(df: DataFrame, column: str, flag: str) -> DataFrame:
     """Adds boolean ``flag``: the row's non-null ``column`` value occurs in more than one row."""
     return flag_shared_many(df, {column: flag})
@@ -145,14 +136,20 @@ def flag_shared(df: DataFrame, column: str, flag: str) -> DataFrame:
 def flag_shared_many(df: DataFrame, flags: dict[str, str]) -> DataFrame:
     """Adds one boolean per ``column -> flag``: the row's non-null value occurs in more than one row.
 
-    Every list of repeated values is aggregated from ``df`` itself (not from the previous
-    check's output), so no check recomputes another's join; each list is joined back on its
-    value, which adaptive execution splits when one value is very frequent.
+    One aggregate counts the values of all columns in a single pass over ``df``. The repeated ones are kept
+    in a checkpoint and joined back, by broadcast if they prove few: then no row moves, and nulls never meet.
     """
+    checkpoint_root(df.sparkSession)
+    columns = list(flags)
+    counts = df.groupingSets([[c] for c in columns], *columns).agg(F.count(F.lit(1)).alias("_c"))
+    known = reduce(or_, [F.col(c).isNotNull() for c in columns])
+    repeated = counts.filter(known & (F.col("_c") > 1)).checkpoint()
+    few = small_enough(repeated)
     out = df
     for column, flag in flags.items():
-        shared = _shared_values(df, column, flag)
-        out = out.join(shared, out[column] == shared[f"_{flag}_v"], "left").drop(f"_{flag}_v")
+        # Each counted row has a value in the one column that it was counted by.
+        shared = repeated.filter(F.col(column).isNotNull()).select(F.col(column).alias(f"_{flag}_v"), F.lit(True).alias(flag))
+        out = out.join(F.broadcast(shared) if few else shared, F.col(column) == F.col(f"_{flag}_v"), "left").drop(f"_{flag}_v")
         out = out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     return out
 
@@ -202,8 +199,6 @@ class Validated:
     def materialized(self) -> Validated:
         """The same batch with its flags computed once and checkpointed to reliable storage
         (``spark.checkpoint.dir``), so both outputs are written from one validation."""
-        from tessera.session import checkpoint_root
-
         checkpoint_root(self.flagged.sparkSession)
         return Validated(self.flagged.checkpoint(eager=True), self.columns)
 

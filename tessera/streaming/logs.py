@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import heartbeat_line
 from tessera.operators.ordering import OrderBy, with_global_index
-from tessera.session import read_if_exists
 from tessera.sources.kafka import write_kafka
 
 LOG_TOPIC = "log-channel"
@@ -61,22 +60,17 @@ def tail(records: DataFrame, out_dir: str, checkpoint: str, after: int, topic: s
 
 
 def publish_batch(
-    ticks: DataFrame, sink: str, epoch: int, topic: str = LOG_TOPIC, kafka_options: dict | None = None
+    fresh: DataFrame, sink: str, epoch: int, topic: str = LOG_TOPIC, kafka_options: dict | None = None
 ) -> None:
-    """Publishes one micro-batch of ticks to the log at ``sink`` without republishing any tick.
+    """Appends one micro-batch of ticks, none of them published before, to the log at ``sink``.
 
-    Ticks already in the log (from earlier epochs) are skipped; new ones get consecutive
-    offsets after the log's end, in tick order. The batch is written to its own epoch folder
-    in overwrite mode, so a replayed epoch rewrites exactly the same records.
+    They get consecutive offsets after the log's end, in tick order. The end is read from the one row that the
+    epoch before left, so the cost of a batch does not grow with the log. A replayed epoch overwrites its own
+    records and its own end.
     """
-    spark = ticks.sparkSession
-    fresh = ticks.filter(F.col("ts").isNotNull()).dropDuplicates(["tick_id"])
-    base = 0
-    existing = read_if_exists(spark, sink)
-    if existing is not None:
-        published = existing.filter(F.col("epoch") < F.lit(epoch))
-        fresh = fresh.join(published.select("tick_id"), "tick_id", "left_anti")
-        base = published.count()
+    spark = fresh.sparkSession
+    ends = os.path.join(sink, "_ends")
+    base = spark.read.parquet(os.path.join(ends, f"epoch={epoch - 1}")).first()["end"] if epoch else 0
     numbered = with_global_index(fresh, OrderBy.of("tick_id"), name="offset", start=base)
     records = numbered.select(
         F.lit(topic).alias("topic"), F.lit(0).alias("partition"), F.col("offset").cast("long").alias("offset"),
@@ -84,9 +78,11 @@ def publish_batch(
     ).withColumn("value", F.encode(F.col("line"), "UTF-8"))
     path = os.path.join(sink, f"epoch={epoch}")
     records.write.mode("overwrite").parquet(path)
+    written = spark.read.schema(records.schema).parquet(path)
+    written.agg((F.count(F.lit(1)) + base).alias("end")).write.mode("overwrite").parquet(os.path.join(ends, f"epoch={epoch}"))
     if kafka_options is not None:
         # The written epoch is the record of what was published; a broker append is at least once.
-        write_kafka(spark.read.parquet(path), topic, kafka_options)
+        write_kafka(written, topic, kafka_options)
 
 
 def publish(
@@ -94,10 +90,12 @@ def publish(
 ) -> DataFrame:
     """Formats ticks as log lines and appends them to the log, checkpointed: offset, tick_id, line, value.
 
-    With ``kafka_options`` each epoch is also sent to the broker topic.
+    The ids of published ticks are kept in the stream's state, so a tick that comes again is left out. With
+    ``kafka_options`` each epoch is also sent to the broker topic.
     """
+    fresh = ticks.filter(F.col("ts").isNotNull()).dropDuplicates(["tick_id"])
     query = (
-        ticks.writeStream.foreachBatch(lambda batch, epoch: publish_batch(batch, sink, epoch, topic, kafka_options))
+        fresh.writeStream.foreachBatch(lambda batch, epoch: publish_batch(batch, sink, epoch, topic, kafka_options))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

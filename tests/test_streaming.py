@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import sales
 from tessera.plans import store as store_jobs
-from tessera.streaming import jobs
+from tessera.streaming import jobs, logs
 from tests.oracle import assert_matches_sql, assert_same_rows, duck, rows_of
 
 CASES = [
@@ -85,6 +85,34 @@ def test_publish_restart_does_not_republish(spark, sf):
     assert sorted(r[0] for r in again.select("offset").collect()) == list(range(n))
 
 
+def test_publish_across_batches_skips_ticks_that_come_again(spark, tmp_path):
+    """Made-up ticks: the second file repeats some of the first, the third brings nothing new."""
+    folder = tmp_path / "in"
+    files = [range(5, 15), range(0, 20), range(3, 9), range(18, 25)]
+    ticks = 0
+    for n, ids in enumerate(files):
+        rows = spark.createDataFrame([(k,) for k in ids], "tick_id long")
+        rows.withColumn("ts", F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")).coalesce(1).write.mode("append").parquet(str(folder))
+        stream = spark.readStream.schema("tick_id long, ts timestamp_ntz").parquet(str(folder))
+        out = logs.publish(stream, str(tmp_path / "log"), str(tmp_path / "checkpoint"))
+        seen = sorted((r["offset"], r["tick_id"]) for r in out.collect())
+        assert [offset for offset, _ in seen] == list(range(len(seen)))
+        assert seen[:ticks] == (before if n else [])
+        before, ticks = seen, len(seen)
+    assert [tick for _, tick in seen] == [*range(5, 15), *range(0, 5), *range(15, 20), *range(20, 25)]
+
+
+def test_interrupted_version_leaves_the_table_readable(spark, tmp_path):
+    path, table = str(tmp_path / "summary"), spark.range(3)
+    assert jobs.read_version(spark, path, table.schema).collect() == []
+    jobs.write_version(table, path, 0)
+    with pytest.raises(Exception, match="power cut"):
+        jobs.write_version(table.select(F.when(F.col("id") > 1, F.raise_error(F.lit("power cut"))).otherwise(F.col("id")).alias("id")), path, 1)
+    assert jobs.read_version(spark, path, table.schema).count() == 3
+    jobs.write_version(spark.range(5), path, 1)
+    assert jobs.read_version(spark, path, table.schema).count() == 5
+
+
 def test_replay_then_tail_sees_only_later_records(spark, tmp_path):
     # A made-up three-then-two record log for the test.
     rows = [("log-channel", 0, k, f"Hello at time = 2024-01-01 00:00:0{k}".encode()) for k in range(5)]
