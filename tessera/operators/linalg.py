@@ -19,8 +19,10 @@ from tessera.operators.ordering import with_global_index
 
 
 # Largest right-hand side (rows x columns) shipped to every executor as a dense array, and largest dense
-# block a task holds; larger matrices use the join-and-sum plan. 4M doubles are 32 MB.
+# block a task holds; larger matrices are multiplied in tiles. 4M doubles are 32 MB.
 MAX_DENSE_CELLS = 4_000_000
+# Rows and columns of a tile in the product of two large matrices: at most 400 kB of cells.
+TILE = 128
 
 
 def generate_matrix(spark: SparkSession, rows: int, cols: int, f: Callable[[Column, Column], Column]) -> DataFrame:
@@ -30,11 +32,6 @@ def generate_matrix(spark: SparkSession, rows: int, cols: int, f: Callable[[Colu
     return base.select(i.alias("i"), j.alias("j")).withColumn("v", f(F.col("i"), F.col("j")).cast("double"))
 
 
-def generate_vector(spark: SparkSession, n: int, f: Callable[[Column], Column]) -> DataFrame:
-    """Vector ``(idx, f(idx))`` of length ``n``."""
-    return spark.range(n).select(F.col("id").alias("idx")).withColumn("v", f(F.col("idx")))
-
-
 def transpose_cells(m: DataFrame) -> DataFrame:
     """Element (i, j) becomes element (j, i): a projection, no shuffle."""
     return m.select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("v"))
@@ -167,7 +164,7 @@ def matmul_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     shipped once per executor as a broadcast NumPy array. A's cells are gathered per row (one
     shuffle by i) and each Arrow batch of rows is multiplied by B in one BLAS call; cells of A
     in columns B has no row for contribute nothing. A larger B
-    falls back to the join-and-sum plan of :func:`matmul_cells`, which has no size limit.
+    falls back to the tiles of :func:`matmul_cells`, which has no size limit.
     If either matrix is empty, so is the product.
     """
     small = collect_dense(b)
@@ -183,8 +180,8 @@ def matmul_cells(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
     """``C = A B`` in cell form, one cell per (i of A, j of B), zero results included.
 
     Dense path: each batch of A's rows times B's columns that have cells, in one BLAS call.
-    General path: ``A ⋈ B on A.j = B.i`` summed per (i, j); every row of A then meets every column
-    of B, dealt over as many groups of columns as a shuffle has partitions, to fill in the zeros.
+    General path: tiles of A and B that share a range of k are multiplied and summed per (i, j);
+    every row of A then meets every column of B, to fill in the zeros.
     """
     small = collect_dense(b) if dense else None
     if small is not None:
@@ -192,17 +189,64 @@ def matmul_cells(a: DataFrame, b: DataFrame, dense: bool = True) -> DataFrame:
         right = a.sparkSession.sparkContext.broadcast((matrix[:, columns], present[:, columns], columns))
         kept = a if len(columns) else a.limit(0)
         return sparse_rows(kept).mapInArrow(_multiply_to_cells(right), "i long, j long, v double")
-    right = b.select(F.col("i").alias("k"), F.col("j").alias("bj"), F.col("v").alias("bv"))
-    products = a.join(right, a["j"] == right["k"]).groupBy("i", "bj").agg(F.sum(F.col("v") * F.col("bv")).alias("v"))
-    groups = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    columns = b.select(F.col("j").alias("bj")).distinct().withColumn("part", F.pmod("bj", F.lit(groups)))
-    rows = a.select("i").distinct().withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
-    grid = rows.join(columns, "part").select("i", "bj")
-    return grid.join(products, ["i", "bj"], "left").select(
-        "i", F.col("bj").cast("long").alias("j"), F.coalesce(F.col("v"), F.lit(0.0)).alias("v")
+    spread = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Whichever of rows and columns are fewer are copied to every share of the others.
+    rows, columns = a.select("i").distinct(), b.select("j").distinct()
+    dealt, copied = (rows, columns) if rows.count() >= columns.count() else (columns, rows)
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64(dealt.columns[0]), F.lit(spread)).cast("int"))
+    copied = copied.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    grid = dealt.join(copied, "part").select("i", "j")
+    return grid.join(_tile_products(a, b, spread), ["i", "j"], "left").select(
+        "i", F.col("j").cast("long").alias("j"), F.coalesce(F.col("v"), F.lit(0.0)).alias("v")
     )
 
 
+def _tiles(m: DataFrame, outer: str, inner: str, name: str) -> DataFrame:
+    """Cells gathered into square tiles: ``(tile, k, name)``, numbered along ``outer`` and ``inner``."""
+    cell = F.struct(F.col(outer).cast("long").alias("at"), F.col(inner).cast("long").alias("k"), F.col("v").cast("double").alias("v"))
+    keys = [F.floor(F.col(outer) / TILE).alias("tile"), F.floor(F.col(inner) / TILE).alias("k")]
+    return m.groupBy(*keys).agg(F.collect_list(cell).alias(name))
+
+
+def _dense_tile(cells: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(numbers, x, present)``: one row of ``x`` for each number that has cells, one column for each k of the tile."""
+    at, k, v = (cells.field(c).to_numpy(zero_copy_only=False) for c in ("at", "k", "v"))
+    numbers, row = np.unique(at, return_inverse=True)
+    x = np.zeros((len(numbers), TILE))
+    np.add.at(x, (row, k % TILE), v)
+    present = np.zeros(x.shape, dtype=bool)
+    present[row, k % TILE] = True
+    return numbers, x, present
+
+
+def _multiply_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for left, right in zip(batch.column("left"), batch.column("right")):
+            (i, x, in_x), (j, y, in_y) = _dense_tile(left.values), _dense_tile(right.values)
+            if np.isfinite(x).all() and np.isfinite(y).all():
+                product = x @ y.T
+            else:
+                # A missing cell adds nothing, also next to a value that is not finite.
+                product = np.zeros((len(i), len(j)))
+                for k in np.flatnonzero(in_x.any(axis=0) & in_y.any(axis=0)):
+                    product[np.ix_(in_x[:, k], in_y[:, k])] += np.outer(x[in_x[:, k], k], y[in_y[:, k], k])
+            yield _as_cells(i, j, product)
+
+
+def _tile_products(a: DataFrame, b: DataFrame, spread: int) -> DataFrame:
+    """The cells of ``A B`` whose row and column share a tile of k; each pair of tiles is one dense product.
+
+    Tiles meet on k. If k has fewer tiles than a shuffle has partitions, A's tiles of one k are dealt over
+    several shares, and B's tiles are copied to each.
+    """
+    rows, width = (size // TILE + 1 for size in _extent(a))
+    shares = max(1, min(rows, spread // width))
+    left = _tiles(a, "i", "j", "left").withColumn("share", F.pmod("tile", F.lit(shares)).cast("int")).drop("tile")
+    right = _tiles(b, "j", "i", "right").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))).drop("tile")
+    pairs = left.join(right, ["k", "share"]).select("left", "right")
+    return pairs.mapInArrow(_multiply_tiles, "i long, j long, v double").groupBy("i", "j").agg(F.sum("v").alias("v"))
+
+
 def project_arrays(df: DataFrame, id_col: str, array_col: str, b: DataFrame) -> DataFrame:
     """Each row's array times the small matrix ``b``, as cells ``(i, j, v)`` with ``i`` from ``id_col``: no shuffle.
 
@@ -241,7 +285,7 @@ def gram_matrix(a: DataFrame) -> DataFrame:
     Each row's cells are first gathered (one shuffle by i). Each task then multiplies its rows as one
     NumPy block and emits a single ``width x width`` partial sum, so the final aggregation
     merges one small matrix per task instead of one product per pair of cells. If such a sum would
-    exceed ``MAX_DENSE_CELLS``, the products are joined and summed instead.
+    exceed ``MAX_DENSE_CELLS``, the product is made of tiles instead.
     """
     width = _extent(a)[1]
     if width * width > MAX_DENSE_CELLS:

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,3 +165,20 @@ def test_infinite_values_meet_only_present_cells_in_every_plan(spark):
     assert {r.j: r.v for r in linalg.project_arrays(arrays, "i", "x", b).collect()} == {0: inf, 1: 10.0}
     gram = spark.createDataFrame([(0, 0, inf), (1, 0, 1.0), (1, 1, 3.0)], "i long, j long, v double")
     assert {(r.a, r.b): r.v for r in linalg.gram_matrix(gram).collect()} == {(0, 0): inf, (0, 1): 3.0, (1, 0): 3.0, (1, 1): 9.0}
+
+
+@pytest.mark.parametrize("shape", [(300, 500, 1), (3, 1, 700), (260, 140, 150)])
+def test_tiles_of_tall_wide_and_large_matrices(spark, shape):
+    rows, inner, cols = shape
+    rng = np.random.default_rng(5)
+    x, y = rng.integers(-9, 9, (rows, inner)).astype(float), rng.integers(-9, 9, (inner, cols)).astype(float)
+
+    def cells(m):
+        i, j = np.nonzero(m)
+        return spark.createDataFrame(pd.DataFrame({"i": i, "j": j, "v": m[i, j]}))
+
+    got = linalg.matmul_cells(cells(x), cells(y), dense=False).toPandas()
+    out = np.full((rows, cols), np.nan)
+    out[got.i, got.j] = got.v
+    held = np.ix_(x.any(axis=1), y.any(axis=0))
+    assert len(got) == out[held].size and (out[held] == (x @ y)[held]).all()

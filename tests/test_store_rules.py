@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import store
@@ -57,6 +58,16 @@ def test_defaults_and_checks(spark):
     assert sorted(rows_of(store.check_unique(users, "username"))) == [(1, "unique:username"), (2, "unique:username")]
 
 
+@pytest.mark.parametrize("few", [True, False])
+def test_shared_values_of_several_columns(spark, monkeypatch, few):
+    monkeypatch.setattr(store, "small_enough", lambda df: few)
+    rows = [(1, "a", None), (1, "b", "x"), (2, "b", None), (None, "c", "x"), (None, None, "1"), (3, "1", "y")]
+    df = spark.createDataFrame(rows, "id long, sid string, email string")
+    out = store.flag_shared_many(df, {"id": "same_id", "sid": "same_sid", "email": "same_email"})
+    want = [tuple(v is not None and [r[c] for r in rows].count(v) > 1 for c, v in enumerate(row)) for row in rows]
+    assert sorted(map(repr, rows_of(out))) == sorted(repr((*r, *w)) for r, w in zip(rows, want))
+
+
 def test_foreign_keys_and_cascade(spark):
     users = spark.createDataFrame([(1,), (2,)], "id long")
     orders = spark.createDataFrame([(10, 1, 1), (11, None, 1), (12, 9, 2), (13, 2, None), (14, 2, 2)],
