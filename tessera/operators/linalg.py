@@ -298,6 +298,38 @@ def gram_matrix(a: DataFrame) -> DataFrame:
     return g.select("a", "b", "v")
 
 
+def singular_directions(a: DataFrame, least: float = 1e-4) -> DataFrame:
+    """The directions in which A is strongest, each at right angles to all before: ``(rank, j, weight, strength, share)``.
+
+    A direction has a weight for each column that occurs; ``strength`` is the length of A times direction, and
+    ``share`` its part of the sum of all squares. Those with at most ``least`` of the first strength are left out, so
+    a matrix of zeros has none. Of a direction's two signs, the one that makes its largest weight positive is taken.
+
+    They are the eigenvectors of AᵀA. Spark sums that over all rows; only columns x columns numbers reach the driver,
+    at most ``MAX_DENSE_CELLS`` of them. A wider matrix, or one with values that are not finite, raises ValueError.
+    """
+    n = a.select("j").distinct().count()
+    if n * n > MAX_DENSE_CELLS:
+        raise ValueError(f"{n} columns are too many: their products must fit into {MAX_DENSE_CELLS} cells")
+    cells = gram_matrix(a).toArrow()
+    columns, at = np.unique(cells.column("a").to_numpy(), return_inverse=True)
+    gram = np.zeros((n, n))
+    gram[at, np.searchsorted(columns, cells.column("b").to_numpy())] = cells.column("v").to_numpy()
+    if not np.isfinite(gram).all():
+        raise ValueError("the matrix holds values that are not finite")
+    squares, vectors = np.linalg.eigh(gram)
+    strengths = np.sqrt(np.maximum(squares[::-1], 0.0))
+    kept = int((strengths > least * strengths[:1].sum()).sum())
+    weights = vectors.T[::-1][:kept]
+    largest = np.take_along_axis(weights, np.abs(weights).argmax(axis=1, keepdims=True), axis=1) if kept else weights
+    strengths = strengths[:kept].repeat(n)
+    table = pa.table({
+        "rank": pa.array(np.arange(1, kept + 1).repeat(n), pa.int32()), "j": pa.array(np.tile(columns, kept), pa.int64()),
+        "weight": (weights * np.sign(largest)).ravel(), "strength": strengths, "share": strengths**2 / max(np.trace(gram), 1e-300),
+    })
+    return a.sparkSession.createDataFrame(table)
+
+
 def compare_matrices(a: DataFrame, b: DataFrame, tol: float = 0.0) -> DataFrame:
     """Cell-by-cell comparison: ``(n_cells, n_diff, equal)``.
 

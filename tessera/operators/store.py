@@ -223,8 +223,11 @@ def key_rule(key: str = "id") -> tuple[str, Column]:
     return ("primary_key", F.col(key).isNull() | (F.col("_versions") > 1))
 
 
-def validate_products(raw: DataFrame, now: dt.datetime) -> Validated:
-    """The product rules: key present and not shared, name/price/stock present, text limits."""
+def validate_products(raw: DataFrame, now: dt.datetime | None) -> Validated:
+    """The product rules: key present and not shared, name/price/stock present, text limits.
+
+    A ``created_at`` that is not given becomes ``now``, here and in the other tables; with None it stays null.
+    """
     spec = PRODUCTS
     df = fill_unset(conform(apply_defaults(raw, spec, now), spec), "created_at", now)
     df = flag_shared(df, spec.key, "_key_shared")
@@ -233,7 +236,7 @@ def validate_products(raw: DataFrame, now: dt.datetime) -> Validated:
     return split_valid(with_rules(df, rules), [n for n, _ in spec.columns])
 
 
-def validate_users(raw: DataFrame, now: dt.datetime) -> Validated:
+def validate_users(raw: DataFrame, now: dt.datetime | None) -> Validated:
     """The user rules, uniqueness of sid, username and email judged over all input rows first."""
     spec = USERS
     df = fill_unset(conform(raw, spec), "created_at", now)
@@ -253,7 +256,7 @@ def validate_orders(
     raw: DataFrame,
     users: DataFrame,
     products: DataFrame,
-    now: dt.datetime,
+    now: dt.datetime | None,
     broadcast_users: bool | None = None,
     broadcast_products: bool | None = None,
 ) -> Validated:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.timing import millis_between
 from tessera.operators.ordering import sequence_gaps
 from tessera.sources.tables import read_table
-from tessera.streaming.logs import LOG_TOPIC, decoded_records
+from tessera.streaming.logs import LOG_TOPIC, decode_utf8, decoded_records
 
 # A heartbeat line: the fixed prefix, then a timestamp with an optional 1-6 digit fraction.
 HEARTBEAT_PATTERN = r"^Hello at time = (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?)\z"
@@ -53,3 +53,25 @@ l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offs
 SELECT topic, partition, prev + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - prev - 1 AS n_missing
 FROM l WHERE "offset" - prev > 1
 """
+
+
+def message_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of messages of each topic: topic, kind, n_records, first_ts, last_ts.
+
+    A message's kind is its text with '#' for every run of the digits 0 to 9. Records without valid text are left
+    out. Redelivered copies are dropped after the texts have become kinds, so only short texts are shuffled.
+    """
+    kind = F.regexp_replace(decode_utf8(F.col("value")), "[0-9]+", "#")
+    records = read_table(spark, data_dir, "log_records").select("topic", "partition", "offset", "ts", kind.alias("kind"))
+    unique = records.filter(F.col("kind").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
+    return unique.groupBy("topic", "kind").agg(
+        F.count(F.lit(1)).alias("n_records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+
+
+MESSAGE_KINDS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, partition, "offset") topic, ts, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS line
+           FROM log_records)
+SELECT topic, regexp_replace(line, '[0-9]+', '#', 'g') AS kind, count(*) AS n_records, min(ts) AS first_ts, max(ts) AS last_ts
+FROM r WHERE line IS NOT NULL GROUP BY 1, 2
+"""

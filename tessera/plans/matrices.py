@@ -56,6 +56,11 @@ FROM cols c1 CROSS JOIN cols c2 LEFT JOIN p ON p.a = c1.j AND p.b = c2.j
 """
 
 
+def matrix_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The singular directions of ``mat_left``, to learn how few numbers a row would describe it: rank, j, weight, strength, share."""
+    return linalg.singular_directions(_cells(spark, data_dir, "mat_left"))
+
+
 def transposed_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """``mat_left`` transposed, in cell form: i, j, v."""
     return linalg.transpose_cells(_cells(spark, data_dir, "mat_left"))

@@ -263,3 +263,40 @@ d AS (SELECT instance, CAST(sent_at AS DATE) AS day, count(*) AS n_probes,
       FROM p GROUP BY ALL)
 SELECT instance, day, n_probes, n_failed, (n_probes - n_failed) / n_probes AS availability FROM d
 """
+
+
+TILE_US = 60_000_000
+
+
+def instance_concurrency(spark: SparkSession, data_dir: str, limit_us: int = 3_000_000) -> DataFrame:
+    """How long each instance had exactly ``n_open`` probes open at once: instance, n_open, duration_us.
+
+    A probe is open until its answer, at most ``limit_us``. Each is cut at full minutes, so that every minute of
+    an instance can be counted on its own: no task needs the whole history of a busy one.
+    """
+    log = read_table(spark, data_dir, "ping_log").select("probe_id", "host", "port", "sent_at", "received_at").dropDuplicates(["probe_id"])
+    start = micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("sent_at"))
+    span = F.least(F.coalesce(micros_between(F.col("sent_at"), F.col("received_at")), F.lit(limit_us)), F.lit(limit_us))
+    spans = log.select(endpoint(F.col("host"), F.col("port")).alias("instance"), start.alias("a"), (start + span).alias("b")).filter("a < b")
+    minutes = F.sequence(F.floor(F.col("a") / TILE_US), F.floor((F.col("b") - 1) / TILE_US))
+    pieces = spans.select("*", F.explode(minutes).alias("minute")).select(
+        "instance", "minute", F.greatest("a", F.col("minute") * TILE_US).alias("a"), F.least("b", (F.col("minute") + 1) * TILE_US).alias("b")
+    )
+    edges = F.array(*[F.struct(F.col(at).alias("at"), F.lit(step).alias("step")) for at, step in (("a", 1), ("b", -1))])
+    by_time = Window.partitionBy("instance", "minute").orderBy("at")
+    counted = pieces.select("instance", "minute", F.inline(edges)).select(
+        "instance", F.sum("step").over(by_time).alias("n_open"), (F.lead("at").over(by_time) - F.col("at")).alias("us")
+    )
+    # Of edges at one moment only the last has any time until the next.
+    return counted.filter("n_open > 0 AND us > 0").groupBy("instance", "n_open").agg(F.sum("us").alias("duration_us"))
+
+
+INSTANCE_CONCURRENCY_SQL = f"""
+WITH {_PROBES},
+s AS (SELECT instance, sent_at AS a, least(coalesce(received_at, sent_at + INTERVAL 3 SECOND), sent_at + INTERVAL 3 SECOND) AS b FROM p),
+e AS (SELECT instance, a AS t, 1 AS step FROM s WHERE a < b UNION ALL SELECT instance, b, -1 FROM s WHERE a < b),
+m AS (SELECT instance, t, sum(step) AS step FROM e GROUP BY instance, t),
+c AS (SELECT instance, sum(step) OVER w AS n_open, date_diff('microsecond', t, lead(t) OVER w) AS us FROM m
+      WINDOW w AS (PARTITION BY instance ORDER BY t))
+SELECT instance, CAST(n_open AS BIGINT) AS n_open, CAST(sum(us) AS BIGINT) AS duration_us FROM c WHERE n_open > 0 GROUP BY instance, n_open
+"""

@@ -182,3 +182,42 @@ def test_tiles_of_tall_wide_and_large_matrices(spark, shape):
     out[got.i, got.j] = got.v
     held = np.ix_(x.any(axis=1), y.any(axis=0))
     assert len(got) == out[held].size and (out[held] == (x @ y)[held]).all()
+
+
+def _check_directions(cells, rows):
+    """``rows`` must be the singular directions of ``cells``, within rounding."""
+    columns = sorted({j for _, j, _ in cells})
+    names = sorted({i for i, _, _ in cells})
+    a = np.zeros((len(names), len(columns)))
+    for i, j, v in cells:
+        a[names.index(i), columns.index(j)] = v
+    expected = np.linalg.svd(a, compute_uv=False)
+    expected = expected[expected > 1e-4 * expected[0]]
+    found = np.array([r["weight"] for r in sorted(rows, key=lambda r: (r["rank"], r["j"]))]).reshape(-1, len(columns))
+    strengths = np.array([r["strength"] for r in sorted(rows, key=lambda r: (r["rank"], r["j"]))]).reshape(found.shape)[:, 0]
+    assert [r["j"] for r in sorted(rows, key=lambda r: (r["rank"], r["j"]))] == columns * len(expected)
+    assert np.allclose(strengths, expected, rtol=1e-7, atol=1e-8 * expected[0])
+    assert np.abs(found @ found.T - np.eye(len(found))).max() < 1e-9
+    assert np.abs(a.T @ a @ found.T - found.T * strengths**2).max() < 1e-9 * strengths[0] ** 2
+    assert abs(sum(r["share"] for r in rows if r["j"] == columns[0]) - 1) < 1e-6
+
+
+def test_singular_directions(spark, sf, odd):
+    for d in (sf, odd):
+        _check_directions(rows_of(spark.read.parquet(f"{d}/mat_left.parquet").select("i", "j", "v")), matrices.matrix_directions(spark, d).collect())
+
+
+def test_singular_directions_of_odd_matrices(spark):
+    def directions(cells):
+        return linalg.singular_directions(spark.createDataFrame(cells, "i long, j long, v double")).collect()
+
+    rng = np.random.default_rng(3)
+    low = rng.normal(size=(40, 2)) @ rng.normal(size=(2, 6))
+    cells = [(i, 3 * j + 1, float(low[i, j])) for i in range(40) for j in range(6)]
+    assert {r["rank"] for r in directions(cells)} == {1, 2}
+    _check_directions(cells, directions(cells))
+    _check_directions([(0, 5, 2.0), (1, 9, 2.0)], directions([(0, 5, 2.0), (1, 9, 2.0)]))
+    assert [tuple(r) for r in directions([(0, 7, -3.0)])] == [(1, 7, 1.0, 3.0, 1.0)]
+    assert directions([(0, 1, 0.0), (2, 3, 0.0)]) == [] and directions([]) == []
+    with pytest.raises(ValueError):
+        directions([(0, 0, float("inf"))])

@@ -18,6 +18,17 @@ def test_heartbeat_parse_rejects_near_misses(spark):
     assert got == ["2026-01-01 00:00:14.575055", "2026-01-01 00:00:14", None, None, None, None, None]
 
 
+def test_message_kinds(spark, sf, odd, tmp_path):
+    for d in (sf, odd):
+        assert_matches_sql(logs.message_kinds(spark, d), d, logs.MESSAGE_KINDS_SQL)
+    values = ["cpu=12.5 mem=300", "cpu=1.25 mem=3", " A-7\n", "٣ 42", "", None]
+    rows = [("t", n % 2, n, None if v is None else v.encode()) for n, v in enumerate(values)] + [("t", 0, 0, b"cpu=12.5 mem=300"), ("t", 5, 5, b"\xff1")]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    df.withColumn("ts", F.lit("2026-01-01").cast("timestamp_ntz")).write.parquet(str(tmp_path / "log_records.parquet"))
+    got = {r["kind"]: r["n_records"] for r in logs.message_kinds(spark, str(tmp_path)).collect()}
+    assert got == {"cpu=#.# mem=#": 2, " A-#\n": 1, "٣ #": 1, "": 1}
+
+
 def test_offset_gaps_match_sql(spark, sf, odd):
     for d in (sf, odd):
         assert_matches_sql(logs.offset_gaps(spark, d), d, logs.OFFSET_GAPS_SQL)

@@ -17,6 +17,7 @@ CASES = [
     (probes.probe_alternation_audit, probes.PROBE_ALTERNATION_AUDIT_SQL),
     (probes.instance_downtime, probes.INSTANCE_DOWNTIME_SQL),
     (probes.run_target_latency, probes.RUN_TARGET_LATENCY_SQL),
+    (probes.instance_concurrency, probes.INSTANCE_CONCURRENCY_SQL),
 ]
 
 
@@ -26,6 +27,16 @@ def test_probe_jobs_match_sql(spark, sf, odd, job, sql):
         assert_matches_sql(job(spark, d), d, sql)
 
 
+def test_open_probes_across_full_minutes(spark, tmp_path):
+    spans = [("00:59", "01:01"), ("01:00", "01:02"), ("01:02", None), ("01:03", "01:03"), ("01:04", "09:00"), ("02:00", "01:59")]
+    rows = [(n, "h", 1, f"2026-01-01 00:{a}", b and f"2026-01-01 00:{b}") for n, (a, b) in enumerate(spans)]
+    df = spark.createDataFrame([*rows, rows[0]], "probe_id long, host string, port int, sent_at string, received_at string")
+    times = {c: F.col(c).cast("timestamp_ntz") for c in ("sent_at", "received_at")}
+    df.withColumns(times).write.parquet(str(tmp_path / "ping_log.parquet"))
+    # Open: 0:59-1:01, 1:00-1:02, 1:02-1:05, 1:04-1:07.
+    assert sorted(rows_of(probes.instance_concurrency(spark, str(tmp_path)))) == [("h:1", 1, 6_000_000), ("h:1", 2, 2_000_000)]
+
+
 def _floor_rank(values, q=0.95):
     s = sorted(values)
     return s[max(1, math.floor(q * len(s))) - 1]
